@@ -22,7 +22,8 @@ from notecoder.plans.text import SECTION_NAMES, featured_text
 MODEL_SECTIONS = ["CHIEF_COMPLAINT", "HISTORY_OF_PRESENT_ILLNESS", "ASSESSMENT", "DISCHARGE_DIAGNOSIS"]
 TEXT_FEATURES = 1 << 15
 SECTION_FEATURES = 1 << 13
-GROUPS = ("use_section_texts", "use_binary_indicators", "use_numerical_features", "use_code_mentions")
+GROUPS = ("use_main_text", "use_section_texts", "use_binary_indicators", "use_numerical_features",
+          "use_code_mentions")
 
 
 def with_model_tokens(df: DataFrame, titles: list[str | None],
@@ -49,10 +50,16 @@ def with_model_tokens(df: DataFrame, titles: list[str | None],
 
 
 def feature_pipeline(groups: dict[str, bool]) -> Pipeline:
-    """Hashing, IDF and scaling stages, assembled into ``features``."""
-    stages = [HashingTF(inputCol="main_tokens", outputCol="main_tf", numFeatures=TEXT_FEATURES),
-              IDF(inputCol="main_tf", outputCol="main_tfidf")]
-    inputs = ["main_tfidf"]
+    """Hashing, IDF and scaling stages, assembled into ``features``.
+
+    The IDF and scaler stages are the only fitted parts; callers fit the
+    pipeline on training rows only.
+    """
+    stages, inputs = [], []
+    if groups.get("use_main_text", True):
+        stages += [HashingTF(inputCol="main_tokens", outputCol="main_tf", numFeatures=TEXT_FEATURES),
+                   IDF(inputCol="main_tf", outputCol="main_tfidf")]
+        inputs.append("main_tfidf")
     if groups.get("use_section_texts", True):
         stages += [HashingTF(inputCol="section_tokens", outputCol="section_tf",
                              numFeatures=SECTION_FEATURES),

@@ -31,8 +31,17 @@ from notecoder.session import checkpoint_root, work_folder
 from notecoder.sources import tables
 from notecoder.sources import uploads as up
 
-REG_CANDIDATES = (0.01, 0.1)
 ALL_GROUPS = {g: True for g in fx.GROUPS}
+# Candidate settings tried by every training job: feature groups and L2
+# strength.  The full hashed note text adds tens of thousands of sparse
+# dimensions that only pay off on large training sets, so it is a candidate
+# rather than a default; the best setting by validation macro F1 is kept.
+CANDIDATES = (
+    ({**ALL_GROUPS, "use_main_text": False, "use_section_texts": False}, 0.1),
+    ({**ALL_GROUPS, "use_main_text": False}, 0.1),
+    ({**ALL_GROUPS, "use_main_text": False, "use_section_texts": False}, 0.01),
+)
+LARGE_TRAINING_SET = 20000
 
 
 @dataclass
@@ -75,14 +84,26 @@ def training_data(spark: SparkSession, source_dir: str) -> TrainingData:
     return TrainingData(vocabulary, titles, featured)
 
 
-def feature_table(data: TrainingData, groups: dict[str, bool]):
+def token_table(data: TrainingData) -> DataFrame:
+    """Token arrays, flags, counts and mentions of every sample, checkpointed
+    once so that each candidate setting reuses the text work."""
+    return fx.with_model_tokens(data.featured, data.titles).checkpoint()
+
+
+def feature_table(tokens: DataFrame, groups: dict[str, bool]):
     """Fit the feature stages on training rows and checkpoint the vectors."""
-    assembled, feature_model = fx.assemble_checkpointed(
-        data.featured, data.titles, groups, F.col("split") == splits.TRAIN)
-    table = assembled.select("sample_id", "split", "y", "features").checkpoint()
+    feature_model = fx.feature_pipeline(groups).fit(tokens.where(F.col("split") == splits.TRAIN))
+    table = feature_model.transform(tokens).select("sample_id", "split", "y", "features").checkpoint()
     return table, feature_model
 
 
+def candidate_settings(n_train: int):
+    """The candidate settings; large training sets also try the full text."""
+    if n_train < LARGE_TRAINING_SET:
+        return CANDIDATES
+    return CANDIDATES + ((ALL_GROUPS, 0.01),)
+
+
 def validation_cells(scored: DataFrame, model: md.CodeModel) -> DataFrame:
     return ev.cells_from_arrays(scored, model.vocabulary, "y", "raw_probabilities",
                                 threshold=model.threshold)
@@ -101,15 +122,20 @@ def mean_auc(cells: DataFrame) -> float:
     return float(auc.agg(F.avg("auc")).first()[0] or 0.0)
 
 
-def fit_best(data: TrainingData, weighted: bool = False, groups: dict[str, bool] | None = None,
-             candidates=REG_CANDIDATES, max_iter: int = 25):
-    """Fit every candidate setting and keep the best by validation macro F1."""
-    groups = groups or ALL_GROUPS
-    table, feature_model = feature_table(data, groups)
-    train = table.where(F.col("split") == splits.TRAIN)
-    valid = table.where(F.col("split") == splits.VALIDATION)
+def fit_best(data: TrainingData, weighted: bool = False, candidates=None, max_iter: int = 30,
+             tokens: DataFrame | None = None):
+    """Fit every candidate setting and keep the best by validation macro F1.
+
+    Returns the best model and its validation rows with ``raw_probabilities``.
+    """
+    tokens = token_table(data) if tokens is None else tokens
+    if candidates is None:
+        candidates = candidate_settings(tokens.where(F.col("split") == splits.TRAIN).count())
     best = None
-    for reg in candidates:
+    for groups, reg in candidates:
+        table, feature_model = feature_table(tokens, groups)
+        train = table.where(F.col("split") == splits.TRAIN)
+        valid = table.where(F.col("split") == splits.VALIDATION)
         model = md.train_multilabel(train, data.vocabulary, data.titles, feature_model,
                                     reg_param=reg, max_iter=max_iter, weighted=weighted,
                                     settings={"groups": groups, "text_column": "clinical_weighted_text"})
@@ -226,10 +252,12 @@ def predict_uploaded_notes_job(spark: SparkSession, source_dir: str) -> DataFram
 def feature_group_contributions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validation AUC with all feature groups and with each optional group left out."""
     data = training_data(spark, source_dir)
+    tokens = token_table(data)
+    base_groups, reg = CANDIDATES[1]
     rows = []
-    for left_out in (None, *fx.GROUPS):
-        groups = {g: g != left_out for g in fx.GROUPS}
-        model, scored = fit_best(data, groups=groups, candidates=(REG_CANDIDATES[0],))
+    for left_out in (None, *[g for g in fx.GROUPS if base_groups[g]]):
+        groups = {g: base_groups[g] and g != left_out for g in fx.GROUPS}
+        model, scored = fit_best(data, candidates=((groups, reg),), tokens=tokens)
         rows.append((left_out or "none", mean_auc(validation_cells(scored, model))))
     baseline = rows[0][1]
     df = spark.createDataFrame(rows, "left_out string, validation_auc double")
@@ -240,13 +268,14 @@ def early_stopping_selection_job(spark: SparkSession, source_dir: str) -> DataFr
     """Evaluate checkpoints of growing iteration budgets, stop after two
     evaluations without a better validation macro F1 and keep the best."""
     data = training_data(spark, source_dir)
-    table, feature_model = feature_table(data, ALL_GROUPS)
+    groups, reg = CANDIDATES[0]
+    table, feature_model = feature_table(token_table(data), groups)
     train = table.where(F.col("split") == splits.TRAIN)
     valid = table.where(F.col("split") == splits.VALIDATION)
     evaluations, best, since, patience = [], -1.0, 0, 2
     for step, iters in enumerate((1, 2, 4, 8, 16, 32, 64)):
         model = md.train_multilabel(train, data.vocabulary, data.titles, feature_model,
-                                    reg_param=REG_CANDIDATES[0], max_iter=iters)
+                                    reg_param=reg, max_iter=iters)
         f1 = macro_f1(validation_cells(md.score(valid, model), model))
         since = 0 if f1 > best else since + 1
         best = max(best, f1)
