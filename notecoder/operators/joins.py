@@ -33,3 +33,15 @@ def salted_join(big: DataFrame, small: DataFrame, on: str, salt_buckets: int = 1
     salted_small = small.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(salted_small, [on, "_salt"], how).drop("_salt")
+
+
+def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan yields fewer partitions
+    than the cluster has cores, so CPU-heavy row work (regexes, tokenizing)
+    uses every core.  Large inputs already have more splits than cores and
+    pass through unchanged, so no shuffle is added at scale."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

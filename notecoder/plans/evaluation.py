@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecoder.operators import evaluation as ev
-from notecoder.session import work_folder
+from notecoder.session import checkpoint_root, work_folder
 from notecoder.sources import tables
 from notecoder.sources.reports import write_report
 
@@ -309,8 +309,12 @@ def select_best_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def evaluate_scoring_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-run summary; also writes the JSON report and the per-code CSV."""
-    cells = _cells(spark, source_dir, run_threshold=True)
+    """Per-run summary; also writes the JSON report and the per-code CSV.
+
+    The scored cells feed five metrics and two exports, so they are
+    checkpointed once instead of re-deduplicated and re-joined each time."""
+    checkpoint_root(spark)
+    cells = _cells(spark, source_dir, run_threshold=True).checkpoint()
     labels = _labels(spark, source_dir)
     folder = work_folder(spark, "evaluation")
     summary_path = posixpath.join(folder, "summary")
@@ -322,7 +326,8 @@ def evaluate_scoring_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_evaluation_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-code report in label order; also writes the JSON and CSV exports."""
-    cells = _cells(spark, source_dir, run_threshold=True)
+    checkpoint_root(spark)
+    cells = _cells(spark, source_dir, run_threshold=True).checkpoint()
     labels = _labels(spark, source_dir)
     folder = work_folder(spark, "code-report")
     per_code_path = posixpath.join(folder, "per_code")

@@ -17,6 +17,7 @@ from notecoder.functions import text as tx
 from notecoder.functions.vectors import vector_entries
 from notecoder.operators import cohort
 from notecoder.operators import features as fx
+from notecoder.operators.joins import spread_for_cpu
 from notecoder.plans import text as txt
 from notecoder.session import work_folder
 from notecoder.sources import tables
@@ -34,8 +35,9 @@ def admission_facts(diagnoses: DataFrame, codes: list[str]) -> DataFrame:
 
 def featured_dataset(notes: DataFrame, diagnoses: DataFrame, codes: list[str]) -> DataFrame:
     """Discharge summaries with text features, top-code flags and diagnosis counts."""
-    base = cohort.filter_category(notes).select(
-        "row_id", *cohort.ADMISSION, "chartdate", tx.or_empty("text").alias("text"))
+    base = spread_for_cpu(cohort.filter_category(notes).select(
+        "row_id", *cohort.ADMISSION, "chartdate", "text"), "row_id")
+    base = base.withColumn("text", tx.or_empty("text"))
     feats = txt.with_weighted_text(txt.with_section_flags(txt.with_sections(txt.with_clean_text(base))))
     joined = feats.drop("text").join(admission_facts(diagnoses, codes), cohort.ADMISSION, "left")
     flags = {f"{FLAG_PREFIX}{c}": F.coalesce(F.array_contains("_top", F.lit(c)), F.lit(False)).cast("int")
@@ -59,16 +61,17 @@ def featured_job_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def section_term_counts(df: DataFrame, num_features: int = fx.SECTION_FEATURES) -> DataFrame:
     """Long form of one hashed term vector per section: ``row_id, section,
-    feature, count``.  ``feature`` is the index ``HashingTF`` gives the term
-    (Murmur3 with seed 42, modulo ``num_features``), so these rows are the
-    non-zero entries of the vectors ``features.section_vectors`` builds."""
-    entries = F.array(*[F.struct(F.lit(s).alias("section"), tx.terms(f"section_{s}").alias("t"))
+    feature, count``, the non-zero entries of the vectors that
+    ``features.section_vectors`` builds with ``HashingTF``."""
+    vectors = fx.section_vectors(df.select("row_id", *[f"section_{s}" for s in txt.SECTION_NAMES]),
+                                 num_features)
+    entries = F.array(*[F.struct(F.lit(s).alias("section"), vector_entries(f"tf_{s}").alias("e"))
                         for s in txt.SECTION_NAMES])
-    terms = (df.select("row_id", F.explode(entries).alias("e"))
-             .select("row_id", F.col("e.section").alias("section"), F.explode("e.t").alias("term")))
-    return (terms.groupBy("row_id", "section",
-                          F.pmod(F.hash("term"), F.lit(num_features)).cast("int").alias("feature"))
-            .agg(F.count(F.lit(1)).alias("count")))
+    per_section = vectors.select("row_id", F.explode(entries).alias("s"))
+    return per_section.select("row_id", F.col("s.section").alias("section"),
+                              F.explode("s.e").alias("x")).select(
+        "row_id", "section", F.col("x.index").cast("int").alias("feature"),
+        F.col("x.value").cast("long").alias("count"))
 
 
 def assembled_entries(df: DataFrame, key: str = "row_id") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from notecoder.functions import text as tx
 from notecoder.operators import cohort
-from notecoder.operators.joins import salted_join
+from notecoder.operators.joins import salted_join, spread_for_cpu
 from notecoder.sources import tables
 
 SECTION_NAMES = list(tx.SECTIONS)
@@ -125,7 +125,8 @@ SELECT DISTINCT row_id, n::INTEGER AS n, array_to_string(words[i:i + n - 1], ' '
 
 def discharge_text(notes: DataFrame) -> DataFrame:
     """Discharge summaries as ``row_id, text``; null text counts as empty."""
-    return cohort.filter_category(notes).select("row_id", tx.or_empty("text").alias("text"))
+    selected = cohort.filter_category(notes).select("row_id", "text")
+    return spread_for_cpu(selected, "row_id").select("row_id", tx.or_empty("text").alias("text"))
 
 
 def with_clean_text(notes: DataFrame) -> DataFrame:
