@@ -39,7 +39,6 @@ ALL_GROUPS = {g: True for g in fx.GROUPS}
 CANDIDATES = (
     ({**ALL_GROUPS, "use_main_text": False, "use_section_texts": False}, 0.1),
     ({**ALL_GROUPS, "use_main_text": False}, 0.1),
-    ({**ALL_GROUPS, "use_main_text": False, "use_section_texts": False}, 0.01),
 )
 LARGE_TRAINING_SET = 20000
 
@@ -101,7 +100,7 @@ def candidate_settings(n_train: int):
     """The candidate settings; large training sets also try the full text."""
     if n_train < LARGE_TRAINING_SET:
         return CANDIDATES
-    return CANDIDATES + ((ALL_GROUPS, 0.01),)
+    return CANDIDATES + ((ALL_GROUPS, 0.01), (ALL_GROUPS, 0.1))
 
 
 def validation_cells(scored: DataFrame, model: md.CodeModel) -> DataFrame:
