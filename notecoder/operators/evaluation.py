@@ -81,6 +81,22 @@ def cells_from_arrays(df: DataFrame, vocabulary: list[str], label_col: str = "y"
         (F.col("c.score") > F.lit(threshold)).cast("int").alias("pred"))
 
 
+def compare_predictions(predictions: DataFrame, labelled: DataFrame, vocabulary: list[str],
+                        threshold: float = 0.5, run_id: str = "model") -> DataFrame:
+    """Predicted codes beside true codes as cells.
+
+    ``predictions`` has ``sample_id`` and ``raw_probabilities`` in vocabulary
+    order; ``labelled`` has ``sample_id`` and ``icd9_codes``.  The equi-join on
+    ``sample_id`` yields one cell per sample and vocabulary code.
+    """
+    truth = labelled.select("sample_id", F.array_distinct(F.filter(
+        F.split("icd9_codes", ", "), lambda c: c != "")).alias("_true"))
+    y = F.array(*[F.array_contains("_true", F.lit(c)).cast("int") for c in vocabulary])
+    joined = predictions.select("sample_id", "raw_probabilities").join(truth, "sample_id")
+    return cells_from_arrays(joined.withColumn("_y", y), vocabulary, "_y", "raw_probabilities",
+                             threshold=threshold, run_id=run_id)
+
+
 # ---------------------------------------------------------------- confusion based
 
 def run_samples(cells: DataFrame) -> DataFrame:

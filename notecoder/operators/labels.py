@@ -63,6 +63,16 @@ def one_hot_columns(df: DataFrame, labels: str, vocabulary: list[str],
                            for c in vocabulary})
 
 
+def select_label_columns(df: DataFrame, prefix: str = "ICD9_") -> list[str]:
+    """Names of the per-code flag columns, in column order."""
+    return [c for c in df.columns if c.startswith(prefix)]
+
+
+def drop_label_columns(df: DataFrame, prefix: str = "ICD9_", extra: tuple[str, ...] = ("text_labels",)) -> DataFrame:
+    """``df`` without its per-code flag columns and derived label columns."""
+    return df.drop(*select_label_columns(df, prefix), *[c for c in extra if c in df.columns])
+
+
 def flags_to_vector(df: DataFrame, prefix: str = "ICD9_") -> Column:
     """Flag columns found by prefix, in column order, as one array."""
     return F.array(*[F.col(c) for c in df.columns if c.startswith(prefix)])

@@ -51,3 +51,24 @@ def stage_sources(spark: SparkSession, sources: dict[str, DataFrame], out_dir: s
         rows.append((name, counts["rows_read"], counts["rows_written"], counts["rows_rejected"]))
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")
+
+
+RAW_FILES = {NOTES: "NOTEEVENTS.csv.gz", DIAGNOSES: "DIAGNOSES_ICD.csv.gz", DICTIONARY: "D_ICD_DIAGNOSES.csv.gz"}
+
+
+def stage_raw(spark: SparkSession, raw_dir: str, out_dir: str, partitions: int | None = None,
+              files: dict[str, str] | None = None) -> DataFrame:
+    """Turn the compressed CSV originals into typed Parquet working tables.
+
+    A gzip file is read by a single task, so each source is repartitioned
+    before the typed write; later jobs then read many Parquet splits.
+    """
+    from notecoder.sources.csv_io import read_diagnoses, read_dictionary, read_notes
+
+    readers = {NOTES: read_notes, DIAGNOSES: read_diagnoses, DICTIONARY: read_dictionary}
+    parts = partitions or spark.sparkContext.defaultParallelism
+    sources = {}
+    for name, file_name in (files or RAW_FILES).items():
+        df = readers[name](spark, posixpath.join(raw_dir, file_name))
+        sources[name] = df.repartition(parts, "row_id") if name != DICTIONARY else df
+    return stage_sources(spark, sources, out_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NOTES = "noteevents"
@@ -139,3 +140,24 @@ def scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, UPLOADS)
+
+
+def register_views(notes: DataFrame, diagnoses: DataFrame, dictionary: DataFrame,
+                   drop_errors: bool = True) -> None:
+    """Name the three sources as temporary views for SQL users.
+
+    ``noteevents`` holds discharge summaries only (exact category) and, with
+    ``drop_errors``, only notes whose error flag is null.
+    """
+    view = notes.where(F.col("category") == F.lit("Discharge summary"))
+    if drop_errors:
+        view = view.where(F.col("iserror").isNull())
+    view.createOrReplaceTempView(NOTES)
+    diagnoses.createOrReplaceTempView(DIAGNOSES)
+    dictionary.createOrReplaceTempView(DICTIONARY)
+
+
+def describe_table(df: DataFrame) -> DataFrame:
+    """Column names and Spark SQL types of ``df``, one row per column, in order."""
+    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
