@@ -48,9 +48,11 @@ def featured_dataset(notes: DataFrame, diagnoses: DataFrame, codes: list[str]) -
 
 
 def write_featured(df: DataFrame, path: str) -> DataFrame:
-    """Write the featured table as Parquet partitioned by chart year and read it back."""
-    df.withColumn("chart_year", F.year("chartdate")).write.mode("overwrite") \
-        .partitionBy("chart_year").parquet(path)
+    """Write the featured table as Parquet and read it back.
+
+    Rows keep the scan's partitioning, so the wide text columns are written
+    where they were computed, without another shuffle."""
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

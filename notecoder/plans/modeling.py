@@ -230,7 +230,7 @@ def predict_note_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
         "row_id", F.year("chartdate").alias("chart_year"), "raw_probabilities",
         "predicted_icd9_codes", "predicted_descriptions")
     path = work_folder(spark, "note-predictions-out")
-    scored.write.mode("overwrite").partitionBy("chart_year").parquet(path)
+    scored.hint("rebalance", "chart_year").write.mode("overwrite").partitionBy("chart_year").parquet(path)
     return spark.read.parquet(path).select("row_id", "raw_probabilities", "predicted_icd9_codes",
                                            "predicted_descriptions")
 
