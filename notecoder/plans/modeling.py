@@ -206,7 +206,6 @@ def train_weighted_code_classifiers_job(spark: SparkSession, source_dir: str) ->
 def save_and_reload_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validation scores of the trained model beside those of its reloaded copy."""
     loaded, scored, data = trained_model(spark, source_dir, name="saved-model")
-    table, _ = None, None
     valid = data.featured.where(F.col("split") == splits.VALIDATION)
     rescored = md.score(loaded.features.transform(fx.with_model_tokens(valid, loaded.titles)), loaded)
     before = _validation_output(scored, loaded)
