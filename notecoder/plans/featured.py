@@ -19,11 +19,21 @@ from notecoder.operators import cohort
 from notecoder.operators import features as fx
 from notecoder.operators.joins import spread_for_cpu
 from notecoder.plans import text as txt
+from notecoder.plans.labelled import TOP_CODES_CTE
 from notecoder.session import work_folder
 from notecoder.sources import tables
 
 FLAG_PREFIX = "ICD9_"
 
+# Per discharge summary and top code with a title: whether the title occurs in the cleaned text.
+CODE_MENTION_FLAGS_SQL = f"""
+WITH {txt.CLEAN_CTE}, {TOP_CODES_CTE},
+titled AS (SELECT t.icd9_code, d.long_title FROM top t JOIN d_icd_diagnoses d ON d.icd9_code = t.icd9_code)
+SELECT c.row_id, ti.icd9_code,
+       (CASE WHEN contains(lower(c.c), lower(ti.long_title)) THEN 1 ELSE 0 END)::INTEGER AS mentioned
+FROM clean c CROSS JOIN titled ti
+"""
+
 
 def admission_facts(diagnoses: DataFrame, codes: list[str]) -> DataFrame:
     """Per admission: the total non-null code count and which of ``codes`` it has."""
@@ -82,6 +92,21 @@ def assembled_entries(df: DataFrame, key: str = "row_id") -> DataFrame:
             .select(key, F.col("e.index").alias("feature"), F.col("e.value").alias("value")))
 
 
+def code_mentions(df: DataFrame, titled: list[tuple[str, str]],
+                  column: str = "summary_snippet_clean") -> DataFrame:
+    """``row_id, icd9_code, mentioned`` for each note and ``(code, title)`` pair:
+    1 when the title occurs in the note's text, ignoring case.
+
+    The few titles travel as literals and are tested inside each row, so the
+    text is read once per note and never repeated per code.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("code"), F.lit(t).alias("title")) for c, t in titled])
+    lowered = F.lower(F.col(column))
+    flags = F.transform(entries, lambda e: F.struct(
+        e["code"].alias("icd9_code"), lowered.contains(F.lower(e["title"])).cast("int").alias("mentioned")))
+    return df.select("row_id", F.explode(flags).alias("f")).select("row_id", "f.icd9_code", "f.mentioned")
+
+
 # ------------------------------------------------------------------ jobs
 
 def build_featured_dataset_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,3 +131,13 @@ def assemble_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     featured = featured_dataset(notes, diagnoses, [])
     assembled, _ = fx.assemble(featured, titles, {g: True for g in fx.GROUPS})
     return assembled_entries(assembled)
+
+
+def code_mention_flags_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which top codes' dictionary titles each discharge summary names."""
+    diagnoses = tables.diagnoses(spark, source_dir)
+    described = cohort.describe_codes(cohort.top_codes(diagnoses), tables.dictionary(spark, source_dir))
+    titled = [(r.icd9_code, r.long_title) for r in
+              described.where(F.col("long_title").isNotNull()).orderBy("icd9_code").collect()]
+    notes = txt.with_clean_text(txt.discharge_text(tables.notes(spark, source_dir)))
+    return code_mentions(notes, titled)
