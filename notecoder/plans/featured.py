@@ -101,10 +101,11 @@ def code_mentions(df: DataFrame, titled: list[tuple[str, str]],
     text is read once per note and never repeated per code.
     """
     entries = F.array(*[F.struct(F.lit(c).alias("code"), F.lit(t).alias("title")) for c, t in titled])
-    lowered = F.lower(F.col(column))
+    lowered = df.select("row_id", F.lower(F.col(column)).alias("_lowered"))
     flags = F.transform(entries, lambda e: F.struct(
-        e["code"].alias("icd9_code"), lowered.contains(F.lower(e["title"])).cast("int").alias("mentioned")))
-    return df.select("row_id", F.explode(flags).alias("f")).select("row_id", "f.icd9_code", "f.mentioned")
+        e["code"].alias("icd9_code"),
+        F.col("_lowered").contains(F.lower(e["title"])).cast("int").alias("mentioned")))
+    return lowered.select("row_id", F.explode(flags).alias("f")).select("row_id", "f.icd9_code", "f.mentioned")
 
 
 # ------------------------------------------------------------------ jobs
