@@ -19,6 +19,8 @@ from notecoder.llm.tables import written
 
 # Copies that are held back, as ids only, before their run is handed on in parts.
 RUN_ROWS = 100_000
+# Characters of a text that splitters hold.
+LEAD_CHARS = 64
 
 _PLACED = ("doc_id long, head_id long, head_chars long, run_rows long, whole boolean, "
            "text_sha256 string")
@@ -80,10 +82,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.length(text).cast("long").alias("n_chars"),
-        F.translate(text, " \t\n\x0b\f\r", "").alias("content"))
-    order = [F.col("content"), F.col("n_chars").desc(), F.col("doc_id").asc_nulls_last()]
-    placed = written(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                     .mapInPandas(_runs, _PLACED), "copies")
+        F.translate(text, " \t\n\x0b\f\r", "").alias("content")
+    ).withColumns({"lead": F.left("content", F.lit(LEAD_CHARS)), "hash": F.xxhash64("content")})
+    # Splitters go through the driver, so they hold the start and a hash of a text.
+    first, last = [F.col("lead"), F.col("hash")], [F.col("n_chars").desc(), F.col("doc_id").asc_nulls_last()]
+    placed = written(rows.repartitionByRange(*first, *last)
+                     .sortWithinPartitions(*first, "content", *last)
+                     .select("doc_id", "n_chars", "content").mapInPandas(_runs, _PLACED), "copies")
     groups = placed.where(~F.col("whole")).groupBy("text_sha256").agg(
         F.min(F.struct(-F.col("head_chars"), F.col("head_id").isNull(),
                        F.col("head_id").alias("id"))).alias("best"),
