@@ -28,7 +28,7 @@ SHARD_TOKENS = 1 << 20
 # Bits between two entries of the rank directory.
 RANK_BITS = 512
 
-_SHARD = ("part long, shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
+_SHARD = ("part long, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
           "levels array<binary>, bitmaps array<binary>, ranks array<binary>")
 
 
@@ -91,11 +91,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, shard_tokens: int =
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, part = encoder(definition).encode, TaskContext.get().partitionId()
-        doc_ids, ids, size, n = [], [], 0, 0
+        doc_ids, ids, size, before = [], [], 0, 0
 
         def shard() -> pd.DataFrame:
             whole = np.frombuffer(b"".join(ids), "<u4")
-            return pd.DataFrame([(part, n, len(whole), doc_ids, [len(x) // 4 for x in ids],
+            return pd.DataFrame([(part, before, len(whole), doc_ids, [len(x) // 4 for x in ids],
                                   *TokenCodes.build(whole))],
                                 columns=[c.split()[0] for c in _SHARD.split(", ")])
 
@@ -106,23 +106,23 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, shard_tokens: int =
                 size += len(ids[-1]) // 4
                 if size >= shard_tokens:
                     yield shard()
-                    doc_ids, ids, size, n = [], [], 0, n + 1
+                    doc_ids, ids, size, before = [], [], 0, before + size
         if ids:
             yield shard()
 
     (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-     .repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInPandas(shards, _SHARD).write.option("compression", "none").parquet(path))
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The shards of a store, with ``start``: the tokens in all shards before each."""
     shards = spark.read.schema(_SHARD).parquet(path)
-    # One number a shard of a million tokens passes through this window.
-    before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))
-                           .alias("start"))
-    return shards.join(starts, ["part", "shard"])
+    # One row for each task that wrote: ``before`` already counts within a task.
+    ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("start"))
+    return shards.join(F.broadcast(starts), "part").withColumn("start", F.col("start") + F.col("before"))
 
 
 def stored_documents(spark: SparkSession, path: str, keep_ids: bool = False) -> DataFrame:

@@ -13,7 +13,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # A byte-level tokenizer never joins what precedes a single white-space character
 # with what follows it, so texts can be encoded piece by piece.
-_PIECE = re.compile(r"(?=\s\S)")
+# U+001C to U+001F are white space to Python alone.
+_PIECE = re.compile(r"(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -29,13 +30,15 @@ class TextEncoder:
     text at once.
     """
 
-    def __init__(self, definition: str, cache_size: int = 400_000):
+    def __init__(self, definition: str, cache_size: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.cache: dict[str, bytes] = {}
         self.cache_size = cache_size
         self.separator = self._ids("\0")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = {mark: self._ids(mark).tobytes() for mark in ".,;:!?"}
 
     def _ids(self, text: str) -> np.ndarray:
         encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
@@ -43,6 +46,8 @@ class TextEncoder:
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece, from one call with NUL between the pieces."""
+        if not pieces:
+            return []
         if len(self.separator) == 1 and not any("\0" in p or p[-1:].isspace() for p in pieces):
             ids = self._ids("\0".join(pieces))
             cuts = np.flatnonzero(ids == self.separator[0])
@@ -54,14 +59,27 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` and then ``END_ID``; null counts as empty."""
-        pieces = _PIECE.split(text or "")
-        parts = list(map(self.cache.get, pieces))
+        text = text or ""
+        if any(token in text for token in self.added):  # these cut the text by rules of their own
+            return self._ids(text).tobytes() + END_ID.to_bytes(4, "little")
+        pieces, cache = _PIECE.split(text), self.cache
+        parts = list(map(cache.get, pieces))
         if None in parts:
-            missing = [i for i, part in enumerate(parts) if part is None]
-            for i, ids in zip(missing, self._encode_pieces([pieces[i] for i in missing])):
-                parts[i] = ids
-                if len(self.cache) < self.cache_size:
-                    self.cache[pieces[i]] = ids
+            missing = []
+            for i in [i for i, part in enumerate(parts) if part is None]:
+                piece, mark = pieces[i], self.marks.get(pieces[i][-1:], b"")
+                if mark and piece[-2:-1].isalnum():  # a word and the mark after it never join
+                    piece = piece[:-1]
+                    if piece in cache:
+                        parts[i] = cache[piece] + mark
+                        continue
+                else:
+                    mark = b""
+                missing.append((i, piece, mark))
+            for (i, piece, mark), ids in zip(missing, self._encode_pieces([m[1] for m in missing])):
+                parts[i] = ids + mark
+                if len(cache) < self.cache_size:
+                    cache[piece] = ids
         parts.append(END_ID.to_bytes(4, "little"))
         return b"".join(parts)
 
