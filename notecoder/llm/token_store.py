@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from notecoder.llm.tokens import encoder, read_definition, tokenizer_path
 from notecoder.session import work_folder
 
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 17
 # Bits between two entries of the rank directory.
 RANK_BITS = 512
 
@@ -45,9 +45,8 @@ class TokenCodes:
         """The levels, bitmaps and rank directories of unsigned 32-bit ``ids``."""
         levels, bitmaps, ranks = [], [], []
         while True:
-            levels.append((ids & 0xFF).astype(np.uint8).tobytes())
-            ids = ids >> 8
-            more = ids > 0
+            levels.append(ids.view(np.uint8)[::4].tobytes())
+            more = ids > 0xFF
             if not more.any():
                 return levels, bitmaps, ranks
             bits = np.packbits(more, bitorder="little")
@@ -55,7 +54,7 @@ class TokenCodes:
                                      dtype=np.uint64)
             bitmaps.append(bits.tobytes())
             ranks.append(np.concatenate([[0], np.cumsum(blocks)[:-1]]).astype("<u8").tobytes())
-            ids = ids[more]
+            ids = ids[more] >> np.uint32(8)
 
     def __getitem__(self, at: int) -> int:
         """The id at one place."""
