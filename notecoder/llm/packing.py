@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecoder.llm.tables import running_total, written
-from notecoder.llm.tokens import encoder, read_definition, tokenizer_path
+from notecoder.llm.tokens import CACHE_PIECES, encoder, read_definition, tokenizer_path
 
 CAPACITY = 2048
 GROUPS = 64
@@ -193,7 +193,7 @@ def _places(groups: list[tuple[int, tuple[int, ...]]]) -> dict[int, np.ndarray]:
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
-           keep_ids: bool = False) -> DataFrame:
+           keep_ids: bool = False, cache_size: int = CACHE_PIECES) -> DataFrame:
     """Every document's ids, those of longer ones cut into pieces of ``capacity``.
 
     The first piece takes what is left over. With ``keep_ids`` the ids come along
@@ -202,34 +202,35 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     definition = read_definition(tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(definition).encode
-        for batch in batches:
+        encode = encoder(definition, cache_size).encode
+        for part in (b.iloc[k:k + 500] for b in batches for k in range(0, len(b), 500)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(part["doc_id"].astype("Int64"), part["text"]):
                 ids = encode(text)
                 ends = range((len(ids) // 4 - 1) % capacity + 1, len(ids) // 4 + 1, capacity)
                 start = 0
                 for k, end in enumerate(ends):
-                    part = ids[4 * start:4 * end]
-                    rows.append((doc_id, k, start, end - start, zlib.crc32(part), part)[:5 + keep_ids])
+                    cut_ids = ids[4 * start:4 * end]
+                    rows.append((doc_id, k, start, end - start, zlib.crc32(cut_ids), cut_ids)[:5 + keep_ids])
                     start = end
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32",
-                                              "ids"][:5 + keep_ids])
+                                              "ids"][:5 + keep_ids]).astype({"doc_id": "Int64"})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(cut, _PIECES + ", ids binary" * keep_ids)
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
-         keep_ids: bool = False) -> DataFrame:
+         keep_ids: bool = False, cache_size: int = CACHE_PIECES) -> DataFrame:
     """Give every piece of every document a place in a sequence.
 
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` and, with
     ``keep_ids``, ``ids``. Null and empty texts are documents of one end id. A row
     that repeats an id is packed again. Only ``doc_id`` and ``text`` are read; an
-    empty table gives an empty one.
+    empty table gives an empty one. A smaller ``cache_size`` saves memory and takes
+    longer.
     """
-    cut = written(pieces(docs, tokenizer, capacity, keep_ids), "packing")
+    cut = written(pieces(docs, tokenizer, capacity, keep_ids, cache_size), "packing")
     counts = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
     places = cut.sparkSession.sparkContext.broadcast(_places(plan(counts, capacity)))
     order = F.struct("doc_id", "piece", "ids_crc32")

@@ -9,6 +9,8 @@ from functools import lru_cache
 import numpy as np
 
 END_ID = 0
+# Pieces that a Python worker keeps with their ids, about 230 bytes each.
+CACHE_PIECES = 1_000_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # A byte-level tokenizer never joins what precedes a single white-space character
@@ -30,7 +32,7 @@ class TextEncoder:
     text at once.
     """
 
-    def __init__(self, definition: str, cache_size: int = 1_000_000):
+    def __init__(self, definition: str, cache_size: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -85,9 +87,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> TextEncoder:
+def encoder(definition: str, cache_size: int = CACHE_PIECES) -> TextEncoder:
     """One encoder for all tasks of a Python worker."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, cache_size)
 
 
 def read_definition(path: str) -> str:
