@@ -26,6 +26,8 @@ SAMPLE_ROWS = 6000
 SAMPLE_CHARS = 1000
 # Share of rightly labelled texts that may be rejected.
 REJECTED_SHARE = 0.001
+# How far above an even guess a probability can still be rejected.
+GUESS_MARGIN = 0.05
 
 _LETTER = re.compile(r"[^\W\d_]")
 # Every ASCII character that is not a letter separates words.
@@ -99,8 +101,8 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.
     """Fit embeddings and softmax on nine tenths, calibrate on the rest.
 
     The temperature makes probabilities match how often the model is right. The
-    threshold rejects ``REJECTED_SHARE`` of the held-back texts at most, and never
-    a text whose probability is one half or more.
+    threshold rejects ``REJECTED_SHARE`` of the held-back texts at most, and only texts
+    whose language is little more than a guess, so texts in two languages stay.
     """
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
@@ -141,7 +143,8 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.
         p = _softmax(logits / model.temperature)
         sure = p.max(1)[p.argmax(1) == y[held]]
         if len(sure):
-            model.threshold = min(0.5, float(np.quantile(sure, REJECTED_SHARE)))
+            guess = 1 / len(languages)
+            model.threshold = min(guess + GUESS_MARGIN, float(np.quantile(sure, REJECTED_SHARE)))
     return model
 
 
