@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,16 +33,18 @@ def build_session(app_name: str = "notecoder", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the SQL warehouse directory is
-    registered as the checkpoint directory, so lineage can still be cut with
-    ``DataFrame.checkpoint()`` and written tables land on shared storage.
+    When the session names none, the folder set with ``setCheckpointDir`` is used. A
+    session on one machine may have neither and then gets a temporary folder; on a
+    cluster, where executors could not see it, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = root or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = posixpath.join(warehouse, "notecoder-checkpoints")
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="notecoder-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -56,3 +60,13 @@ def work_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
     if fresh:
         base = posixpath.join(base, uuid.uuid4().hex)
     return base
+
+
+def source_folder(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder of a job over ``source_dir``, the same each time it runs.
+
+    Jobs that go on where they stopped, or that overwrite what they wrote, find it as
+    ``<checkpoint root>/notecoder/<name>/<md5 of the source path>``.
+    """
+    key = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()
+    return posixpath.join(work_folder(spark, name, fresh=False), key)

@@ -97,8 +97,17 @@ def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has finished writing to ``path``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, ignoring case, and cast them."""
+    """Select the schema's columns by name, ignoring case, and cast them.
+
+    Values that can't be cast become null.
+    """
     by_lower = {c.lower(): c for c in df.columns}
     cols = []
     for field in schema.fields:
@@ -107,7 +116,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             raise ValueError(f"missing column {field.name!r}; have {df.columns}")
         column = df[source]
         if df.schema[source].dataType != field.dataType:
-            column = column.cast(field.dataType)
+            column = column.try_cast(field.dataType)
         cols.append(column.alias(field.name))
     return df.select(*cols)
 
