@@ -133,8 +133,12 @@ def admission_code_lists(diagnoses: DataFrame, dictionary: DataFrame,
 
 
 def snippet_groups(notes: DataFrame, max_chars: int | None = SNIPPET_CHARS) -> DataFrame:
-    """Equal snippets of one admission grouped, with ``n_copies`` notes each."""
-    snipped = snippet(notes.select(*ADMISSION, "text"), max_chars).drop("text")
+    """Equal snippets of one admission grouped, with ``n_copies`` notes each.
+
+    Rows are dealt out by admission, so the join with the admission's codes needs no
+    second shuffle of the text.
+    """
+    snipped = snippet(notes.select(*ADMISSION, "text"), max_chars).drop("text").repartition(*ADMISSION)
     return snipped.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
@@ -199,7 +203,7 @@ def build_labelled_all_codes(notes: DataFrame, diagnoses: DataFrame, dictionary:
     """
     selected = filter_category(notes).select(
         *ADMISSION, F.md5(F.col("text")).alias("_text_key"),
-        F.substring("text", 1, max_chars).alias("summary_snippet"))
+        F.substring("text", 1, max_chars).alias("summary_snippet")).repartition(*ADMISSION)
     groups = selected.groupBy(*ADMISSION, "_text_key").agg(
         F.first("summary_snippet").alias("summary_snippet"),
         F.count(F.lit(1)).alias("n_copies"))
@@ -220,8 +224,7 @@ ORDER_KEY = ["subject_id", "hadm_id", "sample_id"]
 
 def cap_rows(df: DataFrame, n: int = 50000) -> DataFrame:
     """The first ``n`` rows by the order key, as a top-k without a global sort."""
-    keys = df.select(*ORDER_KEY).orderBy(*ORDER_KEY).limit(n)
-    return df.join(keys, ORDER_KEY, "left_semi").select(*df.columns)
+    return df.orderBy(*ORDER_KEY).limit(n)
 
 
 def holdout_tail(df: DataFrame, n: int = 20) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecoder.operators import cohort
-from notecoder.session import work_folder
+from notecoder.session import source_folder, work_folder
 from notecoder.sources import tables
 from notecoder.sources.csv_io import write_dataset
 
@@ -255,7 +255,7 @@ def _materialized(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def build_labelled_dataset_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship: the labelled dataset, exported as CSV with a hold-out file."""
     labelled = _materialized(spark, labelled_dataset(spark, source_dir), "labelled")
-    export_labelled(labelled, work_folder(spark, "labelled-export"))
+    export_labelled(labelled, source_folder(spark, "labelled-export", source_dir))
     return labelled.select("subject_id", "hadm_id", "summary_snippet", "icd9_codes",
                            "diagnoses", "code_count", "sample_id")
 
@@ -283,9 +283,15 @@ def cap_labelled_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def holdout_tail_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    labelled = labelled_dataset(spark, source_dir).select("sample_id", "subject_id", "hadm_id")
-    parts = cohort.holdout_tail(labelled, 20)
-    out_dir = work_folder(spark, "holdout-export")
+    """Write all labelled rows but the last 20 to ``main`` and those to ``holdout``, as CSV.
+
+    The files hold whole rows and are overwritten by each run over the same source.
+    """
+    out_dir = source_folder(spark, "holdout-export", source_dir)
+    labelled = labelled_dataset(spark, source_dir)
+    path = posixpath.join(out_dir, "labelled")
+    labelled.write.mode("overwrite").parquet(path)
+    parts = cohort.holdout_tail(spark.read.parquet(path), 20)
     write_dataset(parts.where(F.col("part") == "main").drop("part"), posixpath.join(out_dir, "main"))
     write_dataset(parts.where(F.col("part") == "holdout").drop("part"),
                   posixpath.join(out_dir, "holdout"))
