@@ -111,7 +111,7 @@ def normalize_whitespace(text) -> Column:
     surrounding blanks to one newline; spaces and newlines stripped at the ends."""
     spaced = F.regexp_replace(or_empty(text), "[ \\t\\r]+", " ")
     lines = F.regexp_replace(spaced, " ?\\n[ \\n]*", "\n")
-    return F.regexp_replace(lines, "^[ \\n]+|[ \\n]+$", "")
+    return F.regexp_replace(lines, "^[ \\n]+|[ \\n]+\\z", "")
 
 
 def clean_summary(text) -> Column:

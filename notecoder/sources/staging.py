@@ -12,6 +12,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from notecoder.sources.tables import DIAGNOSES, DICTIONARY, NOTES, SCHEMAS, conform
 
@@ -28,10 +29,22 @@ def missing_reason(columns: list[str]):
     return F.when(missing != "", F.concat(F.lit("missing "), missing))
 
 
+def malformed_reason(df: DataFrame, schema: T.StructType):
+    """``'malformed a, b'`` for columns whose value is lost when cast, else null."""
+    by_lower = {c.lower(): c for c in df.columns}
+    lost = [F.when(df[c].isNotNull() & df[c].try_cast(f.dataType).isNull(), F.lit(f.name))
+            for f in schema.fields if (c := by_lower.get(f.name.lower())) and df.schema[c].dataType != f.dataType]
+    names = F.concat_ws(", ", *lost)
+    return F.when(names != "", F.concat(F.lit("malformed "), names))
+
+
 def stage_table(df: DataFrame, name: str, out_dir: str) -> dict[str, int]:
     """Write accepted rows to ``out_dir/<name>`` and rejects to
     ``out_dir/quarantine/<name>``, both overwriting; return the row counts."""
-    typed = conform(df, SCHEMAS[name]).withColumn("_reason", missing_reason(REQUIRED[name]))
+    typed = conform(df.withColumn("_malformed", malformed_reason(df, SCHEMAS[name])),
+                    T.StructType([*SCHEMAS[name].fields, T.StructField("_malformed", T.StringType())]))
+    reason = F.concat_ws("; ", "_malformed", missing_reason(REQUIRED[name]))
+    typed = typed.withColumn("_reason", F.when(reason != "", reason)).drop("_malformed")
     accepted_path = posixpath.join(out_dir, name)
     rejected_path = posixpath.join(out_dir, "quarantine", name)
     typed.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(accepted_path)
