@@ -33,14 +33,13 @@ from notecoder.sources import uploads as up
 
 ALL_GROUPS = {g: True for g in fx.GROUPS}
 # Candidate settings tried by every training job: feature groups and L2
-# strength.  The full hashed note text adds tens of thousands of sparse
-# dimensions that only pay off on large training sets, so it is a candidate
-# rather than a default; the best setting by validation macro F1 is kept.
+# strength.  They are the same for any number of rows; the best by validation
+# macro F1 is kept.
 CANDIDATES = (
     ({**ALL_GROUPS, "use_main_text": False, "use_section_texts": False}, 0.1),
     ({**ALL_GROUPS, "use_main_text": False}, 0.1),
+    (ALL_GROUPS, 0.1),
 )
-LARGE_TRAINING_SET = 20000
 
 
 @dataclass
@@ -96,13 +95,6 @@ def feature_table(tokens: DataFrame, groups: dict[str, bool]):
     return table, feature_model
 
 
-def candidate_settings(n_train: int):
-    """The candidate settings; large training sets also try the full text."""
-    if n_train < LARGE_TRAINING_SET:
-        return CANDIDATES
-    return CANDIDATES + ((ALL_GROUPS, 0.01), (ALL_GROUPS, 0.1))
-
-
 def validation_cells(scored: DataFrame, model: md.CodeModel) -> DataFrame:
     return ev.cells_from_arrays(scored, model.vocabulary, "y", "raw_probabilities",
                                 threshold=model.threshold)
@@ -121,15 +113,13 @@ def mean_auc(cells: DataFrame) -> float:
     return float(auc.agg(F.avg("auc")).first()[0] or 0.0)
 
 
-def fit_best(data: TrainingData, weighted: bool = False, candidates=None, max_iter: int = 30,
+def fit_best(data: TrainingData, weighted: bool = False, candidates=CANDIDATES, max_iter: int = 30,
              tokens: DataFrame | None = None):
     """Fit every candidate setting and keep the best by validation macro F1.
 
     Returns the best model and its validation rows with ``raw_probabilities``.
     """
     tokens = token_table(data) if tokens is None else tokens
-    if candidates is None:
-        candidates = candidate_settings(tokens.where(F.col("split") == splits.TRAIN).count())
     best = None
     for groups, reg in candidates:
         table, feature_model = feature_table(tokens, groups)
@@ -174,21 +164,30 @@ def trained_model(spark: SparkSession, source_dir: str, weighted: bool = False,
 
 
 def registered_model(spark: SparkSession, source_dir: str, weighted: bool = False) -> md.CodeModel:
-    """The saved model for a source folder, trained and saved on first use.
+    """The saved model for the tables in a folder, trained and saved on first use.
 
-    Models live under the work folder keyed by the source path, so scoring
-    jobs load the stored model and its label order instead of retraining.
+    Models are kept by the tables' content and the settings tried, so new data or new
+    settings get a new model. The run manifest is written last: without it a model is
+    incomplete and trained again. Errors in reading a complete one surface.
     """
-    key = hashlib.md5(f"{source_dir}|{weighted}".encode()).hexdigest()
+    key = hashlib.md5(f"{data_fingerprint(spark, source_dir)}|{CANDIDATES}|{weighted}".encode()).hexdigest()
     path = posixpath.join(work_folder(spark, "model-registry", fresh=False), key)
-    try:
-        return md.load_model(spark, path)
-    except Exception:
-        data = training_data(spark, source_dir)
-        model, _ = fit_best(data, weighted=weighted)
+    manifest = posixpath.join(path, "run_manifest")
+    if not tables.written(spark, manifest):
+        model, _ = fit_best(training_data(spark, source_dir), weighted=weighted)
         md.save_model(model, path)
-        write_run_manifest(spark, model, posixpath.join(path, "run_manifest"))
-        return md.load_model(spark, path)
+        write_run_manifest(spark, model, manifest)
+    return md.load_model(spark, path)
+
+
+def data_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Row counts and order-free hashes of the tables that models learn from."""
+    parts = []
+    for read in (tables.notes, tables.diagnoses, tables.dictionary):
+        df = read(spark, source_dir)
+        hashed = F.xxhash64(*df.columns)
+        parts.append(tuple(df.agg(F.count(F.lit(1)), F.bit_xor(hashed), F.sum(hashed.cast("decimal(38,0)"))).first()))
+    return str(parts)
 
 
 # ------------------------------------------------------------------ jobs
@@ -251,7 +250,7 @@ def feature_group_contributions_job(spark: SparkSession, source_dir: str) -> Dat
     """Validation AUC with all feature groups and with each optional group left out."""
     data = training_data(spark, source_dir)
     tokens = token_table(data)
-    base_groups, reg = CANDIDATES[1]
+    base_groups, reg = ALL_GROUPS, 0.1
     rows = []
     for left_out in (None, *[g for g in fx.GROUPS if base_groups[g]]):
         groups = {g: base_groups[g] and g != left_out for g in fx.GROUPS}
