@@ -212,6 +212,27 @@ def build_labelled_all_codes(notes: DataFrame, diagnoses: DataFrame, dictionary:
     return rows.drop("code_count")
 
 
+def code_cooccurrence(diagnoses: DataFrame) -> DataFrame:
+    """Pairs of codes that admissions have together, against what chance would give.
+
+    ``lift`` is 1 for codes that meet as often as independent ones. Pairs are made
+    within one admission, whose different codes are few, and counted where they arise.
+    """
+    coded = diagnoses.where("hadm_id is not null and icd9_code is not null").groupBy("hadm_id").agg(
+        F.array_sort(F.collect_set("icd9_code")).alias("codes"))
+    admissions = F.broadcast(coded.agg(F.count(F.lit(1)).alias("n")))
+    single = coded.select(F.explode("codes").alias("code")).groupBy("code").count()
+    pairs = coded.select("codes", F.posexplode("codes").alias("at", "code_a")).select(
+        "code_a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("code_b")
+    ).groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("admissions_both"))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("code").alias(f"code_{side}"),
+                                         F.col("count").alias(f"admissions_{side}")), f"code_{side}")
+    return pairs.join(admissions).select(
+        "code_a", "code_b", "admissions_a", "admissions_b", "admissions_both",
+        (F.col("admissions_both") * F.col("n") / (F.col("admissions_a") * F.col("admissions_b"))).alias("lift"))
+
+
 def diagnosis_count(diagnoses: DataFrame) -> DataFrame:
     """Non-null codes per admission, repeats included; may be 0."""
     return diagnoses.groupBy(*ADMISSION).agg(F.count("icd9_code").alias("diagnosis_count"))

@@ -19,6 +19,7 @@ from notecoder.functions.keys import hash_prefix_value, seeded_hash
 
 TRAIN = "train"
 VALIDATION = "validation"
+TEST = "test"
 PREFIX_DIGITS = 4
 
 
@@ -28,11 +29,11 @@ def exact_count(n: int, fraction: float) -> int:
 
 
 def smallest_hash_split(df: DataFrame, fraction: float = 0.1, seed: int = 42,
-                        key: str = "sample_id", label_col: str = "split") -> DataFrame:
+                        key: str = "sample_id", label_col: str = "split",
+                        take: int | None = None) -> DataFrame:
     """Mark the ``ceil(N * fraction)`` rows with the smallest ``md5('<seed>:' + key)``
-    as validation and the rest as training."""
-    n = df.count()
-    take = exact_count(n, fraction)
+    as validation and the rest as training. ``take`` gives their number instead."""
+    take = exact_count(df.count(), fraction) if take is None else take
     hashed = df.withColumn("_h", seeded_hash(key, seed)).withColumn(
         "_p", F.substring("_h", 1, PREFIX_DIGITS))
     counts = hashed.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
@@ -51,6 +52,15 @@ def smallest_hash_split(df: DataFrame, fraction: float = 0.1, seed: int = 42,
     return settled.unionByName(ranked).drop("_h", "_p", "_n", "_q")
 
 
+def without_test_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42,
+                      key: str = "sample_id") -> tuple[DataFrame, DataFrame]:
+    """``df`` without the ``ceil(N * fraction)`` rows with the largest hashes, and those rows."""
+    n = df.count()
+    marked = smallest_hash_split(df, seed=seed, key=key, label_col="_part", take=n - exact_count(n, fraction))
+    return (marked.where(F.col("_part") == VALIDATION).drop("_part"),
+            marked.where(F.col("_part") == TRAIN).drop("_part"))
+
+
 def threshold_split(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str = "subject_id",
                     label_col: str = "split") -> DataFrame:
     """Validation when the first eight hex digits of ``md5('<seed>:' + key)`` fall

@@ -272,6 +272,23 @@ def build_labelled_all_codes_job(spark: SparkSession, source_dir: str) -> DataFr
     return cohort.build_labelled_all_codes(*_inputs(spark, source_dir))
 
 
+CODE_COOCCURRENCE_SQL = """
+WITH held AS (SELECT DISTINCT hadm_id, icd9_code FROM diagnoses_icd
+              WHERE hadm_id IS NOT NULL AND icd9_code IS NOT NULL),
+single AS (SELECT icd9_code, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.icd9_code AS code_a, b.icd9_code AS code_b, count(*) AS admissions_both
+          FROM held a JOIN held b ON a.hadm_id = b.hadm_id AND a.icd9_code < b.icd9_code GROUP BY 1, 2)
+SELECT code_a, code_b, a.n AS admissions_a, b.n AS admissions_b, admissions_both,
+       admissions_both * (SELECT count(DISTINCT hadm_id) FROM held) / (a.n * b.n)::DOUBLE AS lift
+FROM pairs JOIN single a ON a.icd9_code = code_a JOIN single b ON b.icd9_code = code_b
+"""
+
+
+def code_cooccurrence_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which codes admissions have together, over all codes."""
+    return cohort.code_cooccurrence(tables.diagnoses(spark, source_dir))
+
+
 def diagnosis_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohort.diagnosis_count(tables.diagnoses(spark, source_dir))
 

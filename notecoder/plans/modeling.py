@@ -27,8 +27,9 @@ from notecoder.operators import models as md
 from notecoder.operators import splits
 from notecoder.plans import text as txt
 from notecoder.plans.labelled import labelled_dataset
-from notecoder.session import checkpoint_root, work_folder
+from notecoder.session import checkpoint_root, source_folder, work_folder
 from notecoder.sources import tables
+from notecoder.sources.reports import write_report
 from notecoder.sources import uploads as up
 
 ALL_GROUPS = {g: True for g in fx.GROUPS}
@@ -66,8 +67,11 @@ def sample_texts(notes: DataFrame, samples: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("text")), "\n").alias("text"))
 
 
-def training_data(spark: SparkSession, source_dir: str) -> TrainingData:
-    """Split samples with label vectors and featured text, plus the vocabulary."""
+def training_data(spark: SparkSession, source_dir: str, test_rows: bool = False) -> TrainingData:
+    """Split samples with label vectors and featured text, plus the vocabulary.
+
+    With ``test_rows`` a tenth is set apart as ``test`` before the rest is split.
+    """
     checkpoint_root(spark)
     samples = labelled_dataset(spark, source_dir).select("sample_id", "icd9_codes").checkpoint()
     samples = lb.with_labels(samples)
@@ -75,7 +79,12 @@ def training_data(spark: SparkSession, source_dir: str) -> TrainingData:
     vocabulary = lb.vocabulary_list(vocab)
     titles_by_code = lb.vocabulary_titles(vocab)
     titles = [titles_by_code.get(c) for c in vocabulary]
-    split = splits.smallest_hash_split(samples).select(
+    if test_rows:
+        known, test = splits.without_test_rows(samples)
+        split = splits.smallest_hash_split(known).unionByName(test.withColumn("split", F.lit(splits.TEST)))
+    else:
+        split = splits.smallest_hash_split(samples)
+    split = split.select(
         "sample_id", "split", lb.multi_hot("labels", vocabulary).alias("y"))
     texts = sample_texts(tables.notes(spark, source_dir), samples)
     featured = featured_frame(texts).join(split, "sample_id")
@@ -202,6 +211,30 @@ def train_weighted_code_classifiers_job(spark: SparkSession, source_dir: str) ->
     return _validation_output(scored, model)
 
 
+def evaluate_trained_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of a new model on a tenth of the samples that took no part in its making.
+
+    Also writes, to the job's folder ``model-evaluation``, predicted beside true codes for
+    each test sample, a JSON report, and per-code scores as CSV by falling prevalence.
+    """
+    data = training_data(spark, source_dir, test_rows=True)
+    tokens = token_table(data)
+    model, _ = fit_best(data, tokens=tokens)
+    test = md.score(model.features.transform(tokens.where(F.col("split") == splits.TEST)), model)
+    folder = source_folder(spark, "model-evaluation", source_dir)
+    codes, _ = md.decode(model)
+    true = F.filter(F.transform(F.arrays_zip(F.array(*map(F.lit, model.vocabulary)).alias("code"), F.col("y").alias("y")),
+                                lambda z: F.when(z["y"] == 1, z["code"])), lambda c: c.isNotNull())
+    predictions = posixpath.join(folder, "predictions")
+    test.select("sample_id", "y", "raw_probabilities", codes.alias("predicted_codes"),
+                true.alias("true_codes")).write.mode("overwrite").parquet(predictions)
+    cells = validation_cells(spark.read.parquet(predictions), model)
+    labels = ev.run_labels(spark.createDataFrame([("model", model.vocabulary)], "run_id string, label_order array<string>"))
+    summary = ev.evaluate(cells, labels)
+    write_report(summary, ev.code_report(cells, labels), posixpath.join(folder, "report"))
+    return summary.drop("run_id")
+
+
 def save_and_reload_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validation scores of the trained model beside those of its reloaded copy."""
     loaded, scored, data = trained_model(spark, source_dir, name="saved-model")

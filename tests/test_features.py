@@ -83,3 +83,17 @@ def test_assembled_entries_are_sparse(spark, sf0001):
 def test_default_tokenizers_have_boundaries(kind):
     b = encoding.boundaries_for(enc_jobs.default_tokenizer_json(kind))
     assert b.start >= 0 and b.end >= 0 and b.pad >= 0
+
+
+def test_words_after_the_first_window_count(spark):
+    import numpy as np
+
+    from notecoder.operators import encoding as enc
+    from notecoder.plans.encoding import score_windows
+
+    weights = np.zeros((10, 1))
+    weights[7] = 1.0
+    ids = spark.createDataFrame([(1, [1] * 600), (2, [1] * 599 + [7]), (3, [])], "row_id long, token_ids array<int>")
+    scored = score_windows(ids, enc.Boundaries(0, 0, 0), enc.bag_of_tokens_network(weights, np.zeros(1)), 1)
+    logits = {r["row_id"]: r["logits"][0] for r in scored.collect()}
+    assert logits[2] > logits[1] == 0 == logits[3]

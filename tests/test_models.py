@@ -60,3 +60,30 @@ def test_decoding_rules(spark, trained):
     row = df.select(codes.alias("c"), titles.alias("t")).first()
     assert row.c == model.vocabulary[::2]
     assert row.t == model.titles[::2]
+
+
+def test_candidates_do_not_depend_on_rows():
+    assert any(groups["use_main_text"] for groups, _ in modeling.CANDIDATES)
+
+
+def test_new_model_is_good_on_unseen_rows(spark, sf001, monkeypatch):
+    # One setting is enough to test the report; the job tries all of them.
+    monkeypatch.setattr(modeling.fit_best, "__defaults__", (False, modeling.CANDIDATES[:1], 30, None))
+    row = modeling.evaluate_trained_model_job(spark, sf001).first()
+    assert row["auc"] >= 0.7 and row["micro_f1"] >= 0.4
+    precision = row["true_positives"] / (row["true_positives"] + row["false_positives"])
+    assert row["micro_precision"] == pytest.approx(precision)
+    folder = modeling.source_folder(spark, "model-evaluation", sf001)
+    assert spark.read.parquet(f"{folder}/predictions").count() == row["samples"]
+    assert spark.read.json(f"{folder}/report/report_json").count() == 1
+
+
+def test_new_data_gets_a_new_model(spark, sf0001, tmp_path):
+    from notecoder.sources import tables
+
+    for name in (tables.NOTES, tables.DIAGNOSES, tables.DICTIONARY):
+        spark.read.parquet(tables.table_path(sf0001, name)).write.parquet(tables.table_path(str(tmp_path), name))
+    before = modeling.data_fingerprint(spark, str(tmp_path))
+    assert before == modeling.data_fingerprint(spark, sf0001)
+    tables.diagnoses(spark, sf0001).limit(1).write.mode("append").parquet(tables.table_path(str(tmp_path), tables.DIAGNOSES))
+    assert before != modeling.data_fingerprint(spark, str(tmp_path))

@@ -63,3 +63,25 @@ def test_compare_predictions_gives_cells(spark):
     cells = ev.compare_predictions(preds, labelled, ["4019", "0389"])
     got = sorted((r.hadm_id, r.code, r.y, r.pred) for r in cells.collect())
     assert got == [("s1", "0389", 0, 0), ("s1", "4019", 1, 1), ("s2", "0389", 1, 1), ("s2", "4019", 0, 0)]
+
+
+def test_malformed_values_go_to_quarantine(spark, tmp_path):
+    schema = "row_id string, subject_id string, hadm_id string, seq_num string, icd9_code string"
+    raw = spark.createDataFrame([("1", "2", "3", "1", "0466"), ("x1", "2", "3", "1", "0466")], schema)
+    counts = staging.stage_table(raw, tables.DIAGNOSES, str(tmp_path))
+    assert (counts["rows_written"], counts["rows_rejected"]) == (1, 1)
+    rejected = spark.read.parquet(str(tmp_path / "quarantine" / tables.DIAGNOSES)).first()
+    assert rejected["reason"] == "malformed row_id; missing row_id"
+
+
+def test_training_manifests_use_the_newest_readable_file(spark):
+    from notecoder.sources import runs
+
+    rows = [("a", "config.json", 1, 1, '{"max_length": 8}'), ("a", "config.json", 2, 2, ' {"max_length": 9, "x": 1}\n'),
+            ("a", "config.json", 3, 3, '{"max_length": 10'), ("a", "feature_info.json", 1, 4, '{"icd9_codes": ["b", "a"]}'),
+            ("b", "config.json", 1, 5, ""), ("c", "config.json", 1, 6, '{"max_length": 1} {}')]
+    files = spark.createDataFrame(rows, "run_folder string, file_name string, written_at int, file_id long, content string")
+    found, unreadable = runs.training_manifests(files)
+    assert [(r["run_folder"], r["max_length"], r["label_order"], r["f1_macro"]) for r in found.collect()] == [
+        ("a", 9, ["b", "a"], None)]
+    assert sorted(r["file_id"] for r in unreadable.collect()) == [3, 5, 6]
