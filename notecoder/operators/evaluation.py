@@ -312,7 +312,8 @@ def decode_predictions(cells: DataFrame, runs: DataFrame) -> DataFrame:
 def decode_with_thresholds(cells: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Decode with one threshold per run and code (``score >= t``); codes ascending."""
     cut = thresholds.select(*RUN_CODE, F.col("threshold").alias("_t"))
-    joined = cells.join(cut, RUN_CODE, "left")
+    # One row for each run and code: as many as the runs' label orders have entries.
+    joined = cells.join(F.broadcast(cut), RUN_CODE, "left")
     pred = F.coalesce(F.col("score") >= F.col("_t"), F.lit(False))
     return joined.groupBy("run_id", "hadm_id").agg(
         F.array_sort(F.collect_list(F.when(pred, F.col("code")))).alias("predicted_codes"),

@@ -13,6 +13,7 @@ import hashlib
 import json
 import posixpath
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from notecoder.operators import splits
 from notecoder.plans import text as txt
 from notecoder.plans.labelled import labelled_dataset
 from notecoder.session import checkpoint_root, source_folder, work_folder
+from notecoder.sources import runs as run_io
 from notecoder.sources import tables
 from notecoder.sources.reports import write_report
 from notecoder.sources import uploads as up
@@ -41,6 +43,7 @@ CANDIDATES = (
     ({**ALL_GROUPS, "use_main_text": False}, 0.1),
     (ALL_GROUPS, 0.1),
 )
+RUN_FILE_SCHEMA = "file_id long, run_folder string, file_name string, written_at timestamp, content string"
 
 
 @dataclass
@@ -146,10 +149,25 @@ def fit_best(data: TrainingData, weighted: bool = False, candidates=CANDIDATES,
 
 
 def write_run_manifest(spark: SparkSession, model: md.CodeModel, path: str) -> None:
-    """Record settings, feature groups and label order of a training run as JSON."""
-    record = {"label_order": model.vocabulary, "threshold": model.threshold, **model.settings}
-    spark.createDataFrame([(json.dumps(record),)], "manifest string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+    """Record settings, label order and validation score of a training run.
+
+    The files of a run are rows of a JSON table, as ``sources.runs.training_manifests``
+    reads them; ``run_manifests`` reads them back.
+    """
+    groups = model.settings.get("groups", {})
+    files = {
+        "config.json": {"model_name": "logistic regression per code", "threshold": model.threshold,
+                        "text_column": model.settings.get("text_column"), **groups},
+        "feature_info.json": {"icd9_codes": model.vocabulary},
+        "eval_results.json": {"eval_f1_macro": model.settings.get("validation_f1_macro")}}
+    folder, now = posixpath.basename(posixpath.dirname(path)), datetime.now(timezone.utc)
+    rows = [(k, folder, name, now, json.dumps(content)) for k, (name, content) in enumerate(files.items())]
+    spark.createDataFrame(rows, RUN_FILE_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+
+
+def run_manifests(spark: SparkSession, path: str) -> DataFrame:
+    """The manifests of this library's own training runs; ``path`` may hold wildcards."""
+    return run_io.training_manifests(spark.read.schema(RUN_FILE_SCHEMA).json(path))[0]
 
 
 def _validation_output(scored: DataFrame, model: md.CodeModel) -> DataFrame:
@@ -296,22 +314,29 @@ def feature_group_contributions_job(spark: SparkSession, source_dir: str) -> Dat
 
 def early_stopping_selection_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Evaluate checkpoints of growing iteration budgets, stop after two
-    evaluations without a better validation macro F1 and keep the best."""
+    evaluations without a better validation macro F1 and keep the best.
+
+    The kept model and its manifest are in the job's folder ``early-stopping``."""
     data = training_data(spark, source_dir)
-    groups, reg = CANDIDATES[0]
+    groups, reg = ALL_GROUPS, 0.1
     table, feature_model = feature_table(token_table(data), groups)
     train = table.where(F.col("split") == splits.TRAIN)
     valid = table.where(F.col("split") == splits.VALIDATION)
-    evaluations, best, since, patience = [], -1.0, 0, 2
+    evaluations, best, since, patience, kept = [], -1.0, 0, 2, None
     for step, iters in enumerate((1, 2, 4, 8, 16, 32, 64)):
         model = md.train_multilabel(train, data.vocabulary, data.titles, feature_model,
-                                    reg_param=reg, max_iter=iters)
+                                    reg_param=reg, max_iter=iters,
+                                    settings={"groups": groups, "text_column": "clinical_weighted_text"})
         f1 = macro_f1(validation_cells(md.score(valid, model), model))
+        model.settings["validation_f1_macro"] = f1
         since = 0 if f1 > best else since + 1
-        best = max(best, f1)
+        best, kept = (f1, model) if f1 > best else (best, kept)
         evaluations.append((step, iters, f1))
         if since >= patience:
             break
+    folder = source_folder(spark, "early-stopping", source_dir)
+    md.save_model(kept, posixpath.join(folder, "model"))
+    write_run_manifest(spark, kept, posixpath.join(folder, "manifest"))
     return select_checkpoint(spark.createDataFrame(evaluations, "step int, max_iter int, f1_macro double"),
                              patience)
 

@@ -87,3 +87,12 @@ def test_new_data_gets_a_new_model(spark, sf0001, tmp_path):
     assert before == modeling.data_fingerprint(spark, sf0001)
     tables.diagnoses(spark, sf0001).limit(1).write.mode("append").parquet(tables.table_path(str(tmp_path), tables.DIAGNOSES))
     assert before != modeling.data_fingerprint(spark, str(tmp_path))
+
+
+def test_early_stopping_keeps_its_best_model(spark, sf0001):
+    found = modeling.early_stopping_selection_job(spark, sf0001).collect()
+    folder = modeling.source_folder(spark, "early-stopping", sf0001)
+    model = md.load_model(spark, f"{folder}/model")
+    manifest = modeling.run_manifests(spark, f"{folder}/manifest").first()
+    assert [r["f1_macro"] for r in found if r["kept"]] == [pytest.approx(manifest["f1_macro"])]
+    assert manifest["label_order"] == model.vocabulary and manifest["use_section_texts"] is True
