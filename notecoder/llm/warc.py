@@ -13,7 +13,6 @@ import html
 import json
 import re
 import uuid
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
