@@ -12,7 +12,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from notecoder.operators import evaluation as ev
 from notecoder.session import checkpoint_root, work_folder
