@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notecoder.functions import text as tx
@@ -20,12 +20,18 @@ from notecoder.plans.text import SECTION_NAMES, featured_text
 
 # Sections whose text is fed to the model.
 MODEL_SECTIONS = ["CHIEF_COMPLAINT", "HISTORY_OF_PRESENT_ILLNESS", "ASSESSMENT", "DISCHARGE_DIAGNOSIS"]
+# Raise it when notes get other features, so that saved models are trained again.
+FEATURES_VERSION = 2
 TEXT_FEATURES = 1 << 15
 SECTION_FEATURES = 1 << 13
 GROUPS = ("use_main_text", "use_section_texts", "use_binary_indicators", "use_numerical_features",
           "use_code_mentions")
 
 
+def _prefixed(words: Column, prefix: str) -> Column:
+    return F.transform(words, lambda word: F.concat(F.lit(prefix), word))
+
+
 def with_model_tokens(df: DataFrame, titles: list[str | None],
                       text_column: str = "clinical_weighted_text") -> DataFrame:
     """Add token arrays, flags, counts and dictionary mentions to featured notes."""
@@ -34,9 +40,7 @@ def with_model_tokens(df: DataFrame, titles: list[str | None],
     bigrams = F.transform(F.sequence(F.lit(1), F.greatest(F.size(t) - 1, F.lit(1))),
                           lambda i: F.concat_ws(" ", F.element_at(t, i), F.element_at(t, i + 1)))
     main = F.concat(t, F.when(F.size(t) > 1, bigrams).otherwise(F.array().cast("array<string>")))
-    section_tokens = F.concat(*[
-        F.transform(tx.terms(f"section_{s}"), lambda w, s=s: F.concat(F.lit(f"{s}:"), w))
-        for s in MODEL_SECTIONS])
+    section_tokens = F.concat(*[_prefixed(tx.terms(f"section_{s}"), f"{s}:") for s in MODEL_SECTIONS])
     lowered = F.lower(F.col("summary_snippet_clean"))
     mentions = F.array(*[(lowered.contains(title.lower()) if title else F.lit(False)).cast("double")
                          for title in titles]) if titles else F.array().cast("array<double>")

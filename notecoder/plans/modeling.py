@@ -197,7 +197,8 @@ def registered_model(spark: SparkSession, source_dir: str, weighted: bool = Fals
     settings get a new model. The run manifest is written last: without it a model is
     incomplete and trained again. Errors in reading a complete one surface.
     """
-    key = hashlib.md5(f"{data_fingerprint(spark, source_dir)}|{CANDIDATES}|{weighted}".encode()).hexdigest()
+    settings = f"{data_fingerprint(spark, source_dir)}|{fx.FEATURES_VERSION}|{CANDIDATES}|{weighted}"
+    key = hashlib.md5(settings.encode()).hexdigest()
     path = posixpath.join(work_folder(spark, "model-registry", fresh=False), key)
     manifest = posixpath.join(path, "run_manifest")
     if not tables.written(spark, manifest):
@@ -263,11 +264,13 @@ def save_and_reload_model_job(spark: SparkSession, source_dir: str) -> DataFrame
     return before.join(after.drop("y"), ["sample_id", "code"])
 
 
-def score_texts(df: DataFrame, model: md.CodeModel) -> DataFrame:
-    """Score a frame with a ``text`` column: probabilities, codes and titles."""
+def score_texts(df: DataFrame, model: md.CodeModel, threshold: float | None = None) -> DataFrame:
+    """Score a frame with a ``text`` column: probabilities, codes and titles.
+
+    Without a ``threshold`` the model's own decides which codes are predicted."""
     featured = featured_frame(df.withColumn("text", F.coalesce("text", F.lit(""))))
     scored = md.score(model.features.transform(fx.with_model_tokens(featured, model.titles)), model)
-    codes, titles = md.decode(model)
+    codes, titles = md.decode(model, threshold=threshold)
     return scored.withColumn("predicted_icd9_codes", codes).withColumn("predicted_descriptions", titles)
 
 
@@ -297,6 +300,20 @@ def predict_uploaded_notes_job(spark: SparkSession, source_dir: str) -> DataFram
     return predict_uploads(tables.uploads(spark, source_dir), model)
 
 
+def code_note_folder(spark: SparkSession, folder: str, model: md.CodeModel, output: str,
+                     threshold: float = 0.2) -> DataFrame:
+    """Code every note file in ``folder`` and write the predictions to ``output`` as Parquet.
+
+    Only the text above a file's separator line is scored. The threshold is low so that
+    coders see likely codes too and can strike them out.
+    """
+    parsed = up.parse_uploads(up.read_note_files(spark, folder)).withColumn("text", F.col("note_text"))
+    score_texts(parsed, model, threshold).select(
+        "file_name", "raw_probabilities", "predicted_icd9_codes",
+        "predicted_descriptions").write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def feature_group_contributions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validation AUC with all feature groups and with each optional group left out."""
     data = training_data(spark, source_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from notecoder.functions import text as tx
 from notecoder.functions.vectors import vector_entries
-from notecoder.operators import cohort, encoding
+from notecoder.operators import cohort, encoding, features
 from notecoder.plans import encoding as enc_jobs
 from notecoder.plans import featured, labelled, text
 from notecoder.sources import tables
@@ -29,6 +29,14 @@ def test_featured_flags_match_long_form(spark, sf0001):
     assert counts.where(F.col("diagnosis_count") != F.coalesce("want", F.lit(0))).count() == 0
 
 
+def test_section_tokens_name_their_section(spark):
+    # A made-up note.
+    note = spark.createDataFrame([(1, "Chief Complaint: Chest pain\nDischarge Diagnosis: Gout")], "row_id long, text string")
+    featured_note = text.with_weighted_text(text.with_section_flags(text.with_sections(text.with_clean_text(note))))
+    row = features.with_model_tokens(featured_note, ["Gout"]).first()
+    assert row["section_tokens"] == ["CHIEF_COMPLAINT:chest", "CHIEF_COMPLAINT:pain", "DISCHARGE_DIAGNOSIS:gout"]
+
+
 def test_section_counts_are_hashing_tf_entries(spark, sf0001):
     notes = text.with_sections(text.with_clean_text(text.discharge_text(tables.notes(spark, sf0001))))
     long = featured.section_term_counts(notes, 1 << 10)

@@ -62,6 +62,24 @@ def test_decoding_rules(spark, trained):
     assert row.t == model.titles[::2]
 
 
+def test_folder_is_coded_at_its_threshold(spark, trained, tmp_path):
+    _, model, _ = trained
+    notes = tmp_path / "notes"
+    notes.mkdir()
+    # Made-up notes: the same text with and without reference codes, and an empty file.
+    text = f"Discharge Diagnosis: {model.titles[0]}"
+    for name, content in {"a.txt": text, "b.txt": f"{text}\n{'-' * 20}\r\n4019 --> x", "c.txt": ""}.items():
+        (notes / name).write_text(content, newline="")
+    rows = {r["file_name"]: r for r in modeling.code_note_folder(
+        spark, str(notes), model, str(tmp_path / "out"), threshold=0.1).collect()}
+    assert set(rows) == {"a.txt", "b.txt", "c.txt"}
+    assert rows["a.txt"]["raw_probabilities"] == rows["b.txt"]["raw_probabilities"]
+    for r in rows.values():
+        chosen = [i for i, p in enumerate(r["raw_probabilities"]) if p > 0.1]
+        assert r["predicted_icd9_codes"] == [model.vocabulary[i] for i in chosen]
+        assert r["predicted_descriptions"] == [model.titles[i] for i in chosen]
+
+
 def test_candidates_do_not_depend_on_rows():
     assert any(groups["use_main_text"] for groups, _ in modeling.CANDIDATES)
 
