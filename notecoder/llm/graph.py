@@ -19,8 +19,8 @@ def bucket_links(items: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.n
                  cell_items: int = CELL_ITEMS) -> DataFrame:
     """Links ``a, b`` between items of a bucket, enough to connect all that are near.
 
-    ``items`` has ``bucket``, ``item`` (a long) and ``value`` (a number, or an array
-    of the same length for all), each item once a bucket.
+    ``items`` has ``bucket``, ``item`` (a long) and ``value`` (a number or an
+    array), each item once a bucket.
     ``near(value, values)`` tells which of ``values`` are near ``value``. Buckets of any
     size are compared whole: a large one is split into parts, every pair of parts meets
     in a cell of its own, and a cell passes on a spanning forest, not all its pairs.
@@ -46,8 +46,6 @@ def bucket_links(items: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.n
 
 def _forest(ids: np.ndarray, values: np.ndarray, near: Callable) -> Iterator[tuple[int, int]]:
     """A link for each item that is reached from another one."""
-    if values.dtype == object:
-        values = np.stack(values)
     left = np.arange(len(ids))
     while len(left) > 1:
         reached, left = [left[0]], left[1:]

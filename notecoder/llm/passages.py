@@ -1,19 +1,21 @@
 """Passages that several documents share, by MinHash banding of paragraphs.
 
-Shared passages are often pasted into the middle of other text, where line breaks say
-nothing about them. A paragraph is therefore a stretch of words that starts where the
-text itself decides: at the smallest shingle hash around. Copies of a passage start
-their paragraphs at the same words, whatever surrounds them.
+A text's own paragraphs, split at line breaks, are compared whole. Shared passages are
+often pasted into the middle of other text, too, where line breaks say nothing about
+them. Stretches of fixed length find these. They start where the text itself decides,
+at the smallest shingle hash around, so copies of a passage have the same stretches,
+whatever surrounds them. Their matches are then extended until the texts differ.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notecoder.llm.graph import bucket_links, components
@@ -21,13 +23,16 @@ from notecoder.llm.tables import written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-PARAGRAPH_WORDS = 24
-# Of so many places in a row one at least starts a paragraph. A passage is found for sure
-# from PARAGRAPH_WORDS + START_REACH - 1 words on, which is 51.
+STRETCH_WORDS = 24
+# Of so many places in a row one at least starts a stretch. A passage is found for sure
+# from STRETCH_WORDS + START_REACH - 1 words on, which is 51.
 START_REACH = 28
 RECALL = 0.95
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+# Words from a to b of one text that stand from c to d in another.
+_PART = "struct<a: int, b: int, c: int, d: int>"
 
 
 def bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = 2) -> int:
@@ -40,94 +45,189 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str) -> np.ndarray:
-    """A hash for every run of five words, A-Z in lower case."""
-    words = text.encode("utf-8", "replace").lower().split()
-    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    n = max(len(words) - SHINGLE_WORDS + 1, 0)
-    total = np.zeros(n, dtype=np.uint64)
-    for k in range(SHINGLE_WORDS):
-        total = total * _ODD + hashes[k:k + n]
-    return _mixed(total)
+def _words(text: str) -> list[bytes]:
+    """The words of a text, A-Z in lower case."""
+    return text.encode("utf-8", "replace").lower().split()
 
 
-def paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First words of a text's paragraphs, and their shingles, a row a paragraph."""
-    width = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-    places = len(hashes) - width + 1
-    if places < 1:
-        return np.zeros(0, dtype=np.int64), np.zeros((0, width), dtype=np.uint64)
-    around = np.lib.stride_tricks.sliding_window_view(hashes[:places], min(START_REACH, places))
-    starts = np.unique(around.argmin(1) + np.arange(len(around)))
-    return starts, np.lib.stride_tricks.sliding_window_view(hashes, width)[starts]
+def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The paragraphs and stretches of a text, and a hash for every run of five words.
 
-
-def _content(rows: np.ndarray) -> np.ndarray:
+    Returns the shingles, and for each paragraph its first word, its words and its first
+    shingle. One of fewer than five words is a shingle of its own, after the others.
+    """
+    lines = [line.split() for line in text.encode("utf-8", "replace").lower().splitlines()]
+    sizes = np.array([len(line) for line in lines if line], dtype=np.int64)
+    count = int(sizes.sum())
+    hashes = np.zeros(count + SHINGLE_WORDS, dtype=np.uint64)
+    hashes[:count] = np.fromiter(map(zlib.crc32, chain.from_iterable(lines)), np.uint64, count)
+    n = max(count - SHINGLE_WORDS + 1, 0)
+    total = np.zeros(n, dtype=np.uint64)
+    for k in range(SHINGLE_WORDS):
+        total = total * _ODD + hashes[k:k + n]
+    total = _mixed(total)
+    starts = np.cumsum(sizes) - sizes
+    short = sizes < SHINGLE_WORDS
+    own = sizes[short].astype(np.uint64)
+    for k in range(SHINGLE_WORDS - 1):
+        own = np.where(k < sizes[short], own * _ODD + hashes[starts[short] + k], own)
+    at = starts.copy()
+    at[short] = n + np.arange(short.sum())
+    places = count - STRETCH_WORDS + 1
+    if places > 0:
+        around = np.lib.stride_tricks.sliding_window_view(total[:places], min(START_REACH, places))
+        cuts = np.unique(around.argmin(1) + np.arange(len(around)))
+        starts, at = np.concatenate([starts, cuts]), np.concatenate([at, cuts])
+        sizes = np.concatenate([sizes, np.full(len(cuts), STRETCH_WORDS)])
+    return np.concatenate([total, _mixed(own)]), starts, sizes, at
+
+
+def _n_shingles(sizes: np.ndarray) -> np.ndarray:
+    return np.maximum(sizes - SHINGLE_WORDS + 1, 1)
+
+
+def _reduced(how: np.ufunc, values: np.ndarray, at: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """``how`` over ``n`` values from each place ``at``."""
+    if not len(at):
+        return values[:0]
+    return how.reduceat(np.append(values, values[:1]), np.stack([at, at + n], 1).ravel())[::2]
+
+
+def _content(hashes: np.ndarray, at: np.ndarray, n: np.ndarray) -> np.ndarray:
     """One number for the shingles of each paragraph, in order."""
-    return _mixed((rows * _ODD ** np.arange(rows.shape[1], dtype=np.uint64)).sum(1)).view(np.int64)
+    powers = np.multiply.accumulate(np.full(len(hashes), _ODD))
+    back = np.multiply.accumulate(np.full(len(hashes), _INVERSE))
+    return _mixed(_reduced(np.add, hashes * powers, at, n) * back[at]).view(np.int64)
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """A row for each band of each different paragraph of a document."""
+    """A row for each band of each paragraph of a document."""
     n_bands = bands()
     seeds = _mixed(np.arange(1, 2 * n_bands + 1, dtype=np.uint64))
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.iloc[first:first + 500]
-                found = [paragraphs(shingles(text)) for text in part["text"]]
-                ids = np.repeat(part["doc_id"].to_numpy(), [len(starts) for starts, _ in found])
-                starts, rows = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-                content = _content(rows)
-                lowest = [_mixed(rows ^ seed).min(1) for seed in seeds]
-                keys = [_mixed(a * _ODD + b + np.uint64(k)).view(np.int64)
+            for first in range(0, len(batch), 200):
+                part = batch.iloc[first:first + 200]
+                found = [paragraphs(text) for text in part["text"]]
+                ids = np.repeat(part["doc_id"].to_numpy(), [len(f[1]) for f in found])
+                hashes, starts, sizes, at = (np.concatenate([f[k] for f in found]) for k in range(4))
+                ahead = np.cumsum([0, *(len(f[0]) for f in found)])[:-1]
+                at, n = at + np.repeat(ahead, [len(f[1]) for f in found]), _n_shingles(sizes)
+                lowest = [_reduced(np.minimum, _mixed(hashes ^ seed), at, n) for seed in seeds]
+                keys = [_mixed(_mixed(a * _ODD + b) + np.uint64(k)).view(np.int64)
                         for k, (a, b) in enumerate(zip(lowest[::2], lowest[1::2]))]
-                once = ~pd.DataFrame({"id": ids, "content": content}).duplicated().to_numpy()
-                yield pd.DataFrame({"bucket": np.concatenate([key[once] for key in keys])} | {
-                    name: np.tile(values[once], n_bands)
-                    for name, values in (("item", content), ("doc_id", ids), ("start", starts))})
+                yield pd.DataFrame({"bucket": np.concatenate(keys)} | {
+                    name: np.tile(values, n_bands) for name, values in (
+                        ("item", _content(hashes, at, n)), ("doc_id", ids), ("start", starts), ("n", sizes))})
 
-    return docs.mapInPandas(sketch, "bucket long, item long, doc_id long, start int")
+    return docs.mapInPandas(sketch, "bucket long, item long, doc_id long, start int, n int")
 
 
 def _similar(value: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which sets of shingles have the Jaccard similarity asked for; fillers are negative."""
-    shared = (np.isin(values, value) & (values >= 0)).sum(1)
-    return shared >= SIMILARITY * ((value >= 0).sum() + (values >= 0).sum(1) - shared)
+    """Which sets of shingles have the Jaccard similarity asked for."""
+    sizes = np.array([len(v) for v in values])
+    shared = np.add.reduceat(np.isin(np.concatenate(values), value).astype(np.int64), np.cumsum(sizes) - sizes)
+    return shared >= SIMILARITY * (len(value) + sizes - shared)
 
 
-def _paragraph_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of ``wanted`` paragraphs (``item, doc_id, start``), read from the texts."""
-    starts = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("item", "start")).alias("wanted"))
+def _paragraph_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles, in order, of ``wanted`` paragraphs (``item, doc_id, start, n``), read from the texts."""
+    starts = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("item", "start", "n")).alias("wanted"))
 
     @F.pandas_udf("array<struct<item: long, value: array<long>>>")
-    def sets(text: pd.Series, wanted: pd.Series) -> pd.Series:
-        width = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-        filler = -1 - np.arange(width)
+    def read(text: pd.Series, wanted: pd.Series) -> pd.Series:
         out = []
-        for t, paragraphs_ in zip(text, wanted):
-            hashes = (shingles(t) >> np.uint64(1)).astype(np.int64)
-            out.append([(p["item"], np.concatenate([u := np.unique(hashes[p["start"]:p["start"] + width]),
-                                                    filler[len(u):]])) for p in paragraphs_])
+        for t, items in zip(text, wanted):
+            hashes, starts, sizes, at = paragraphs(t)
+            place = {(int(s), int(n)): int(k) for s, n, k in zip(starts, sizes, at)}
+            rows = [(p["item"], place[p["start"], p["n"]], p["n"]) for p in items if (p["start"], p["n"]) in place]
+            out.append([(item, hashes[k:k + max(n - SHINGLE_WORDS + 1, 1)].view(np.int64)) for item, k, n in rows])
         return pd.Series(out)
 
-    return docs.join(starts, "doc_id").select(F.explode(sets("text", "wanted")).alias("p")).select("p.*")
+    return docs.join(starts, "doc_id").select(F.explode(read("text", "wanted")).alias("p")).select("p.*")
+
+
+def common_parts(value: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Where a paragraph repeats a similar one: first word and end here, and there.
+
+    Changed words inside belong to the part, unless they are as many as a stretch has:
+    those are text of their own. Words at the ends that the other lacks stay out.
+    """
+    order = np.argsort(other, kind="stable")
+    near = order[np.minimum(np.searchsorted(other, value, sorter=order), len(other) - 1)]
+    at = np.flatnonzero(other[near] == value)
+    if not len(at):
+        return []
+    cuts = np.flatnonzero(np.diff(at) >= STRETCH_WORDS + SHINGLE_WORDS) + 1
+    return [(int(p[0]), int(p[-1]) + SHINGLE_WORDS, int(near[p[0]]), int(near[p[-1]]) + SHINGLE_WORDS)
+            for p in np.split(at, cuts)]
+
+
+def extended(words: list[bytes], others: list[bytes], parts: list) -> list[tuple[int, int, int, int]]:
+    """Common parts of two texts, made longer at both ends until the texts differ."""
+    out, reached = [], {}
+    for a, b, c, d in sorted(parts):
+        if a - c == b - d and b <= reached.get(a - c, 0):
+            continue
+        while a and c and words[a - 1] == others[c - 1]:
+            a, c = a - 1, c - 1
+        while b < len(words) and d < len(others) and words[b] == others[d]:
+            b, d = b + 1, d + 1
+        reached[b - d] = b
+        out.append((a, b, c, d))
+    return out
+
+
+def _extended(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """``matches`` (``doc_id, first_id, part``) extended word by word in the texts."""
+    pairs = written(matches.groupBy("doc_id", "first_id").agg(F.collect_list("part").alias("parts")), "passages")
+    ids = written(pairs.select("doc_id").union(pairs.select("first_id")).distinct(), "passages")
+    texts = written(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "passages")
+
+    @F.pandas_udf(f"array<{_PART}>")
+    def extend(text: pd.Series, first: pd.Series, parts: pd.Series) -> pd.Series:
+        return pd.Series([extended(_words(t), _words(f), [(p["a"], p["b"], p["c"], p["d"]) for p in ps])
+                          for t, f, ps in zip(text, first, parts)])
+
+    firsts = texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first"))
+    return pairs.join(texts, "doc_id").join(firsts, "first_id").select(
+        "doc_id", "first_id", F.explode(extend("text", "first", "parts")).alias("part"))
+
+
+def _passages(doc_id: int, spans: list) -> list[tuple[int, int, bool, int]]:
+    """The passages of one document, cut wherever ``removed`` or the first document changes."""
+    none = np.iinfo(np.int64).max
+    end = max(s["b"] for s in spans)
+    first, held = np.full(end + 2, none), np.zeros(end + 2, dtype=bool)
+    for s in spans:
+        if not s["removed"]:
+            held[s["a"] + 1:s["b"] + 1] = True
+        else:
+            np.minimum(first[s["a"] + 1:s["b"] + 1], s["first_id"], out=first[s["a"] + 1:s["b"] + 1])
+    removed = first != none
+    first[held & ~removed] = doc_id
+    shared = held | removed
+    cuts = np.flatnonzero((np.diff(first) != 0) | (np.diff(removed) != 0) | (np.diff(shared) != 0))
+    return [(int(a), int(b - a), bool(removed[a + 1]), int(first[a + 1]))
+            for a, b in zip(cuts[:-1], cuts[1:]) if shared[a + 1]]
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
     """Find the passages that documents share with others, exactly or nearly.
 
-    Every passage of at least 51 words that two documents have in common is found, and
-    shorter ones from 24 words on by chance. Paragraphs are linked when they are equal,
-    or when the exact Jaccard similarity of their five-word shingles is 0.8 or more.
-    In each connected group the first paragraph, by document and place, stays.
+    Paragraphs between line breaks, of any length, and stretches of 24 words anywhere are
+    linked when they are equal, or when the exact Jaccard similarity of their five-word
+    shingles is 0.8 or more. In each connected group the first one, by document and
+    place, stays. Every passage of at least 51 words that two documents have in common
+    holds such a stretch, and shorter ones from 24 words on by chance. Matches of
+    stretches go on against the first occurrence until the texts differ.
 
     Returns a row a passage: ``doc_id, first_word, n_words, removed`` (false where this
     is the first occurrence) and ``first_doc_id``, the smallest document it is shared
-    with. Documents that share nothing are absent. Null and short texts have no
-    paragraphs. Rows that repeat an id count as one document; rows without an id are
-    left out.
+    with. A new passage starts where either changes, so one copy of all shared text
+    stays. Documents that share nothing are absent, and so are null texts. Rows that
+    repeat an id count as one document; rows without an id are left out.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     bucket = Window.partitionBy("bucket")
@@ -136,25 +236,52 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         .where("low < high").drop("low", "high"), "passages")
     several = found.groupBy("bucket").agg(F.min("item").alias("a"), F.max("item").alias("b")).where("a < b")
     candidates = written(found.join(several.select("bucket"), "bucket", "left_semi").groupBy("bucket", "item").agg(
-        F.min(F.struct("doc_id", "start")).alias("at")), "passages")
+        F.min(F.struct("doc_id", "start", "n")).alias("at")), "passages")
     wanted = candidates.groupBy("item").agg(F.min("at").alias("at")).select("item", "at.*")
-    sets = written(_paragraph_sets(texts, wanted).dropDuplicates(["item"]), "passages")
-    links = bucket_links(candidates.select("bucket", "item").join(sets, "item"), _similar)
-    places = found.select("item", "doc_id", "start").distinct()
-    grouped = places.join(components(links), "item", "left").select(
-        "doc_id", "start", F.coalesce("component", "item").alias("group"))
-    groups = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                                          F.max("doc_id").alias("last_id")).where("first.doc_id < last_id")
-    shared = grouped.join(groups, "group").select(
-        "doc_id", "start", F.col("first.doc_id").alias("first_doc_id"),
-        (F.col("first") != F.struct("doc_id", "start")).alias("removed"))
-    along = Window.partitionBy("doc_id").orderBy("start")
-    apart = F.coalesce(F.col("start") > F.lag("start").over(along) + PARAGRAPH_WORDS, F.lit(True))
-    return (shared.withColumn("_apart", apart.cast("int")).withColumn("_passage", F.sum("_apart").over(along))
-            .groupBy("doc_id", "_passage").agg(
-        F.min("start").alias("first_word"),
-        (F.max("start") - F.min("start") + PARAGRAPH_WORDS).alias("n_words"),
-        F.max("removed").alias("removed"), F.min("first_doc_id").alias("first_doc_id")).drop("_passage"))
+    shingles = written(_paragraph_shingles(texts, wanted).dropDuplicates(["item"]), "passages")
+    links = bucket_links(candidates.select("bucket", "item").join(
+        shingles.select("item", F.array_distinct("value").alias("value")), "item"), _similar)
+
+    places = found.select("item", "doc_id", "start", "n").distinct()
+    items = places.groupBy("item").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.max("doc_id").alias("last_id"))
+    items = written(items.join(components(links), "item", "left").withColumn(
+        "group", F.coalesce("component", "item")).drop("component"), "passages")
+    groups = items.groupBy("group").agg(F.min(F.struct("at", "item")).alias("first"), F.max("last_id").alias("group_last"))
+    items = items.join(groups.where("first.at.doc_id < group_last"), "group")
+
+    @F.pandas_udf(f"array<{_PART}>")
+    def common(value: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([common_parts(v, o) for v, o in zip(value, other)])
+
+    near = items.where("item <> first.item").select("item", F.col("first.item").alias("other")).join(
+        shingles, "item").join(shingles.select(F.col("item").alias("other"), F.col("value").alias("_other")), "other")
+    near = near.select("item", common("value", "_other").alias("parts"))
+    known = written(items.join(near, "item", "left").select(
+        "item", "at", "first", "parts"), "passages")
+    placed = places.join(known, "item").withColumn("here", F.struct("doc_id", "start"))
+
+    def part(a: str, b: str, c: str, d: str) -> Column:
+        return F.expr(f"struct(int({a}) as a, int({b}) as b, int({c}) as c, int({d}) as d)")
+
+    exact = placed.where("here <> at").select(
+        "doc_id", F.col("at.doc_id").alias("first_id"), "n", part("start", "start + n", "at.start", "at.start + n").alias("part"))
+    similar = placed.where("doc_id <> first.at.doc_id or start >= first.at.start + n").select(
+        "doc_id", F.col("first.at.doc_id").alias("first_id"), "n", "start", F.col("first.at.start").alias("there"),
+        F.explode("parts").alias("p")).select("doc_id", "first_id", "n", part(
+            "start + p.a", "start + p.b", "there + p.c", "there + p.d").alias("part"))
+    matches = written(exact.unionByName(similar), "passages")
+    longer = written(_extended(texts, matches.where(F.col("n") == STRETCH_WORDS)), "passages")
+    parts = matches.where(F.col("n") != STRETCH_WORDS).drop("n").unionByName(longer)
+    kept = parts.select(F.col("first_id").alias("doc_id"), F.col("part.c").alias("a"), F.col("part.d").alias("b")).distinct()
+    spans = parts.select("doc_id", "part.a", "part.b", F.lit(True).alias("removed"), "first_id").union(
+        kept.select("doc_id", "a", "b", F.lit(False), "doc_id"))
+
+    @F.pandas_udf("array<struct<first_word: int, n_words: int, removed: boolean, first_doc_id: long>>")
+    def passages(doc_id: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([_passages(i, s) for i, s in zip(doc_id, spans)])
+
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("a", "b", "removed", "first_id")).alias("spans")).select(
+        "doc_id", F.explode(passages("doc_id", "spans")).alias("p")).select("doc_id", "p.*")
 
 
 def shared_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:

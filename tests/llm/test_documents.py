@@ -149,6 +149,32 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     assert {r["doc_id"] for r in found if not r["removed"]} == {0}
 
 
+def staying(rows: list[tuple], found: list) -> list[list[str]]:
+    """The words of each text that no removed passage holds."""
+    gone = {(r["doc_id"], r["first_word"] + k) for r in found if r["removed"] for k in range(r["n_words"])}
+    return [[w for k, w in enumerate(text.split()) if (i, k) not in gone] for i, text in rows]
+
+
+def test_one_copy_of_every_passage_stays(spark):
+    p, q = (" ".join(f"{name}{k}" for k in range(120)) for name in "pq")
+    rows = [(1, p), (2, f"{p} {q}"), (3, q)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert set(itertools.chain(*staying(rows, found))) == {*p.split(), *q.split()}
+    assert {(r["doc_id"], r["first_doc_id"]) for r in found if r["removed"]} == {(2, 1), (3, 2)}
+
+
+def test_passages_reach_to_where_the_texts_differ(spark):
+    shared, line = " ".join(f"s{k}" for k in range(130)), [f"l{k}" for k in range(60)]
+    changed = [*line[:29], "other", *line[30:]]
+    between = " ".join(f"b{k}" for k in range(60))
+    rows = [(1, f"a b c {shared} d e"), (2, f"f {shared} {between} {shared} h"), (3, f"i\n{' '.join(line)}\nj"),
+            (4, f"k l\n{' '.join(changed)}\nm"), (5, "n\nfour words a line\no"), (6, "four words a line\np")]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 3, 130, False, 1), (2, 1, 130, True, 1), (2, 191, 130, True, 1), (3, 1, 60, False, 3),
+        (4, 2, 60, True, 3), (5, 1, 4, False, 5), (6, 0, 4, True, 5)]
+
+
 def test_store_reads_back_every_token(spark, docs, rows, ids, tokenizer, tmp_path):
     path = str(tmp_path / "store")
     token_store.write_tokens(docs, path, tokenizer, shard_tokens=3000)
