@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notecoder.llm.tables import written
+from notecoder.llm.tables import first_rows, keyed, written
 
 # Copies that are held back, as ids only, before their run is handed on in parts.
 RUN_ROWS = 100_000
@@ -105,10 +105,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text another row also has, columns unchanged.
 
-    Rows that share an id and a text count as one document; of them one row stays.
+    Of each group one row stays, the one that ``exact_copies`` names. Ids may be null or
+    stand on several texts.
     """
-    stay = exact_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = keyed(docs, "copies")
+    groups = exact_copies(rows, "_row").select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("_group"))
+    return first_rows(rows, groups, (-F.length(F.coalesce("text", F.lit("")))).alias("_longest"))
 
 
 def exact_copies_job(spark: SparkSession, source_dir: str) -> DataFrame:

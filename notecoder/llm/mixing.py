@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notecoder.llm.tables import WORD, running_total, word_count, written
+from notecoder.llm.tables import WORD, keyed, running_total, word_count, written
 
 BLOCK_WORDS = 128
 OUTPUT_SHARDS = 256
@@ -132,11 +132,13 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> tu
     epoch, source_id, word_start, doc_id, first_word, n_words``.
 
     A null source is a source, the last one. Null and empty texts have no words and
-    are never taken. Rows that repeat an id have places of their own. The result
+    are never taken. Rows that repeat an id have places of their own, and the documents
+    keep the key ``_row`` if ``docs`` has one. The result
     depends on the rows alone, not on their order or partitions.
     """
+    key = [c for c in docs.columns if c == "_row"]
     sized = written(docs.select(F.col("doc_id").cast("long"), "source",
-                                word_count(F.col("text")).alias("size")), "mixing")
+                                word_count(F.col("text")).alias("size"), *key), "mixing")
     sources, shards = _sources(sized, block_words, seed)
     known = sources.select("source_id", F.col("source").alias("_source"), "source_size", "target")
     placed = running_total(
@@ -163,10 +165,10 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, size, source_size, target, taken``.
     """
     placed, drawn = mix(docs)
-    taken = drawn.groupBy("source_id", "word_start", "doc_id").agg(F.sum("n_words").alias("taken"))
+    taken = drawn.groupBy("source_id", "word_start").agg(F.sum("n_words").alias("taken"))
     # Documents without words share their place with another; they have nothing to take.
     return placed.withColumn("_words", F.col("size") > 0).join(
-        taken.withColumn("_words", F.lit(True)), ["source_id", "word_start", "doc_id", "_words"], "left"
+        taken.withColumn("_words", F.lit(True)), ["source_id", "word_start", "_words"], "left"
     ).select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
@@ -174,19 +176,21 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents with the columns of ``docs``.
 
     Stretches that follow one another in a document are put together, so a document
-    taken whole comes back whole, once for each time it is taken. Rows that share an
-    id are taken for one another; ids are unique in practice.
+    taken whole comes back whole, once for each time it is taken. Ids may be null or
+    stand on several texts.
     """
-    _, drawn = mix(docs)
-    spans = drawn.groupBy("doc_id").agg(F.sort_array(F.collect_list(
-        F.struct("epoch", "first_word", "n_words"))).alias("spans"))
+    rows = keyed(docs, "mixing")
+    placed, drawn = mix(rows)
+    spans = drawn.groupBy("source_id", "word_start").agg(F.sort_array(F.collect_list(
+        F.struct("epoch", "first_word", "n_words"))).alias("spans")).join(
+        placed.where("size > 0").select("source_id", "word_start", "_row"), ["source_id", "word_start"]).select("_row", "spans")
 
     @F.pandas_udf("array<string>")
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([stretches(t, s) for t, s in zip(text, spans)])
 
     columns = {"text": F.col("_part"), "n_chars": F.length("_part").cast("long")}
-    return docs.join(spans, "doc_id").withColumn("_part", F.explode(cut("text", "spans"))).select(
+    return rows.join(spans, "_row").withColumn("_part", F.explode(cut("text", "spans"))).select(
         *[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 

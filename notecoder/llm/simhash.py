@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecoder.llm.graph import bucket_links, components
-from notecoder.llm.tables import written
+from notecoder.llm.tables import first_rows, keyed, written
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -93,10 +93,12 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, columns unchanged.
 
-    Rows that repeat an id and a text count as one document.
+    The row with the smallest id stays. Ids may be null or stand on several texts.
     """
-    stay = near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(stay.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = keyed(docs, "simhash")
+    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    return first_rows(rows, groups)
 
 
 def near_copies_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` written with a key for each row, ``_row``: ids may be null or repeated."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
+def first_rows(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The first of ``rows`` in each group, by ``order`` and then by id, without the key.
+
+    ``groups`` has ``_row`` and ``_group``. Null ids come last.
+    """
+    stay = rows.select("_row", F.struct(*order, F.col("doc_id").isNull().alias("_null"), "doc_id", "_row").alias("_place")
+                       ).join(groups, "_row").groupBy("_group").agg(F.min("_place").alias("_first"))
+    return rows.join(stay.select(F.col("_first._row").alias("_row")), "_row", "left_semi").drop("_row")
+
+
 def word_count(text: Column) -> Column:
     """Words of ``text``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -71,6 +71,17 @@ def test_repeated_rows_leave_one_document(spark):
     assert sorted(r["doc_id"] for r in copies.drop_copies(twice).collect()) == [1, 2]
 
 
+def test_rows_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(50)) for name in "abcd"]
+    rows = [(None, texts[0], "s"), (None, texts[1], "s"), (1, texts[2], "s"), (1, texts[3], "s"), (2, texts[3], "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for stage in (copies.drop_copies, simhash.drop_near_copies):
+        assert sorted((r["text"], r["doc_id"]) for r in stage(docs).collect()) == list(zip(texts, [None, None, 1, 1]))
+    once = docs.limit(4)
+    assert sorted(r["text"] for r in mixing.mixed_documents(once).collect()) == texts
+    assert [r["taken"] for r in mixing.mixed_sizes(once).collect()] == [50] * 4
+
+
 def test_long_runs_are_put_together(docs, monkeypatch):
     want = {tuple(r) for r in copies.exact_copies(docs).collect()}
     monkeypatch.setattr(copies, "RUN_ROWS", 3)
