@@ -194,12 +194,17 @@ def identify(docs: DataFrame, model: LanguageModel | None = None) -> DataFrame:
 
 
 def drop_unknown(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose language is rejected, columns unchanged."""
+    """``docs`` without the documents whose language is rejected, columns unchanged.
+
+    When no labelled row exists to learn from, every text that has a letter stays.
+    """
     model = fit(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
     def accepted(text: pd.Series) -> pd.Series:
+        if not shared.value.languages:
+            return pd.Series([bool(t and _LETTER.search(t)) for t in text], dtype=bool)
         return pd.Series([shared.value.predict(t)[2] for t in text], dtype=bool)
 
     return docs.where(accepted("text"))

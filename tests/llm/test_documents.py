@@ -123,6 +123,14 @@ def test_nothing_to_learn_from_gives_unknown(spark):
     assert [tuple(r)[2:] for r in langid.identify(none).collect()] == [("und", 0.0, False)]
 
 
+def test_texts_stay_when_no_language_could_be_learned(spark):
+    # A held-out document teaches nothing, though it has a label.
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 4 == 2)
+    for rows in ([(1, "a text", None), (2, "12 !?", None), (3, None, None)], [(held, "a text", "xx")]):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        assert [r["text"] for r in langid.drop_unknown(docs).collect()] == ["a text"]
+
+
 def test_targets_share_what_is_over():
     assert mixing.source_targets([10, 10, 1000]) == [30.0, 30.0, 960.0]
     assert mixing.source_targets([0, 0]) == [0.0, 0.0]
