@@ -109,8 +109,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     stand on several texts.
     """
     rows = keyed(docs, "copies")
-    groups = exact_copies(rows, "_row").select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("_group"))
-    return first_rows(rows, groups, (-F.length(F.coalesce("text", F.lit("")))).alias("_longest"))
+    groups = exact_copies(rows.select(F.col("_row").alias("doc_id"), "_doc.text")).select(
+        F.col("doc_id").alias("_row"), F.col("keep_id").alias("_group"))
+    return first_rows(rows, groups, (-F.length(F.coalesce("_doc.text", F.lit("")))).alias("_longest"))
 
 
 def exact_copies_job(spark: SparkSession, source_dir: str) -> DataFrame:

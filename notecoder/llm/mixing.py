@@ -7,12 +7,11 @@ in a new pseudorandom order each time round, and blocks are joined by their inde
 
 from __future__ import annotations
 
-import re
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecoder.llm.tables import WORD, keyed, running_total, word_count, written
@@ -177,35 +176,43 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Stretches that follow one another in a document are put together, so a document
     taken whole comes back whole, once for each time it is taken. Ids may be null or
-    stand on several texts.
+    stand on several texts, and further columns may have any names.
     """
     rows = keyed(docs, "mixing")
-    placed, drawn = mix(rows)
+    placed, drawn = mix(rows.select("_row", "_doc.doc_id", "_doc.source", "_doc.text"))
     spans = drawn.groupBy("source_id", "word_start").agg(F.sort_array(F.collect_list(
-        F.struct("epoch", "first_word", "n_words"))).alias("spans")).join(
-        placed.where("size > 0").select("source_id", "word_start", "_row"), ["source_id", "word_start"]).select("_row", "spans")
-
-    @F.pandas_udf("array<string>")
-    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([stretches(t, s) for t, s in zip(text, spans)])
-
-    columns = {"text": F.col("_part"), "n_chars": F.length("_part").cast("long")}
-    return rows.join(spans, "_row").withColumn("_part", F.explode(cut("text", "spans"))).select(
-        *[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
-
-
-def stretches(text: str, spans: list[dict]) -> list[str]:
-    """The parts of ``text`` that ``spans`` of words name, neighbours put together."""
-    joined: list[list[int]] = []
-    for span in spans:
-        epoch, first, end = span["epoch"], span["first_word"], span["first_word"] + span["n_words"]
-        if joined and joined[-1][0] == epoch and joined[-1][2] == first:
-            joined[-1][2] = end
-        else:
-            joined.append([epoch, first, end])
-    words = np.array([m.span() for m in re.finditer(WORD, text)])
-    return [text if end - first == len(words) else text[words[first, 0]:words[end - 1, 1]]
-            for _, first, end in joined]
+        F.struct("epoch", "first_word", "n_words"))).alias("_spans")).join(
+        placed.where("size > 0").select("source_id", "word_start", "_row", "size"), ["source_id", "word_start"])
+    taken = spans.select("_row", F.col("size").alias("_size"), joined_spans("_spans").alias("_parts"))
+    parts = rows.join(taken, "_row").withColumn("_text", F.explode(stretches(F.col("_doc.text"), "_parts", "_size")))
+    columns = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
+    return parts.select(*[columns.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns])
+
+
+def joined_spans(spans: str) -> Column:
+    """Sorted ``epoch, first_word, n_words`` as ``first_word, n_words``, neighbours put together."""
+    def apart(left: Column, right: Column) -> Column:
+        return ~((left["epoch"] == right["epoch"]) & (left["first_word"] + left["n_words"] == right["first_word"]))
+
+    firsts = F.filter(spans, lambda s, k: (k == 0) | apart(F.get(spans, k - 1), s))
+    lasts = F.filter(spans, lambda s, k: (k == F.size(spans) - 1) | apart(s, F.get(spans, k + 1)))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(
+        a["first_word"].alias("first_word"),
+        (b["first_word"] + b["n_words"] - a["first_word"]).alias("n_words")))
+
+
+def stretches(text: Column, parts: str, size: str) -> Column:
+    """The parts of a text of ``size`` words that ``parts`` name, with the white space inside.
+
+    Only texts that are taken in part are cut into words.
+    """
+    cut = F.exists(parts, lambda p: p["n_words"] < F.col(size))
+    words = F.when(cut, F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), 0))
+    # Inside the outer array the words are computed once, not for every part.
+    held = F.array(F.struct(words.alias("words"), text.alias("text"), F.col(parts).alias("parts"), F.col(size).alias("size")))
+    return F.flatten(F.transform(held, lambda d: F.transform(d["parts"], lambda p: F.when(
+        p["n_words"] == d["size"], d["text"]).otherwise(F.regexp_replace(F.array_join(F.slice(
+            d["words"], (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), ""), r"^[\x20\x09-\x0D]+", "")))))
 
 
 def mix_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

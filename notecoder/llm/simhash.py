@@ -96,7 +96,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     The row with the smallest id stays. Ids may be null or stand on several texts.
     """
     rows = keyed(docs, "simhash")
-    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "_doc.text")).select(
         F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
     return first_rows(rows, groups)
 

@@ -23,18 +23,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def keyed(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` written with a key for each row, ``_row``: ids may be null or repeated."""
-    return written(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+    """``docs`` written as ``_row``, a key for each row, and ``_doc``, its columns.
+
+    Ids may be null or repeated, and the columns may have any names.
+    """
+    return written(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc")), name)
 
 
 def first_rows(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
-    """The first of ``rows`` in each group, by ``order`` and then by id, without the key.
+    """The first of the keyed ``rows`` in each group, by ``order`` and then by id.
 
-    ``groups`` has ``_row`` and ``_group``. Null ids come last.
+    ``groups`` has ``_row`` and ``_group``. Null ids come last. The columns are those that
+    were keyed.
     """
-    stay = rows.select("_row", F.struct(*order, F.col("doc_id").isNull().alias("_null"), "doc_id", "_row").alias("_place")
+    doc_id = F.col("_doc.doc_id")
+    stay = rows.select("_row", F.struct(*order, doc_id.isNull().alias("_null"), doc_id.alias("_id"), "_row").alias("_place")
                        ).join(groups, "_row").groupBy("_group").agg(F.min("_place").alias("_first"))
-    return rows.join(stay.select(F.col("_first._row").alias("_row")), "_row", "left_semi").drop("_row")
+    return rows.join(stay.select(F.col("_first._row").alias("_row")), "_row", "left_semi").select("_doc.*")
 
 
 def word_count(text: Column) -> Column:

@@ -9,8 +9,10 @@ from functools import lru_cache
 import numpy as np
 
 END_ID = 0
-# Pieces that a Python worker keeps with their ids, about 230 bytes each.
+# Pieces that a Python worker keeps with their ids: about 230 bytes each, 600 at most,
+# since longer pieces, which seldom come again, are not kept.
 CACHE_PIECES = 1_000_000
+CACHED_CHARS = 48
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # A byte-level tokenizer never joins what precedes a single white-space character
@@ -80,7 +82,7 @@ class TextEncoder:
                 missing.append((i, piece, mark))
             for (i, piece, mark), ids in zip(missing, self._encode_pieces([m[1] for m in missing])):
                 parts[i] = ids + mark
-                if len(cache) < self.cache_size:
+                if len(cache) < self.cache_size and len(piece) <= CACHED_CHARS:
                     cache[piece] = ids
         parts.append(END_ID.to_bytes(4, "little"))
         return b"".join(parts)
