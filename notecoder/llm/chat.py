@@ -36,22 +36,29 @@ def unescape(text: str) -> str:
 
 
 class PartVisitor:
-    """Flattens the parts of one turn; a subclass can size attachments for its model."""
+    """Flattens the parts of one turn; a subclass can size attachments for its model.
+
+    Neighbouring text parts are escaped as one, so no control string forms between them.
+    Call :meth:`finished` for the text.
+    """
 
     patch, tokens_per_second, tokens_per_page = 28, 25, 1024
 
     def __init__(self) -> None:
-        self.text = ""
+        self.text, self.unescaped = "", ""
         self.attachments: list[tuple[int, str, str | None, int]] = []
 
     def visit(self, part: dict) -> None:
         kind = part["type"] or "text"
-        if kind not in ("text", "image", "audio", "document"):
-            raise ValueError(f"no placeholder for a part of type {kind!r}")
-        getattr(self, f"visit_{kind}")(part)
+        getattr(self, f"visit_{kind}" if kind in ("text", "image", "audio", "document") else "visit_other")(part)
+
+    def finished(self) -> str:
+        """The turn's text so far, escaped."""
+        self.text, self.unescaped = self.text + escape(self.unescaped), ""
+        return self.text
 
     def visit_text(self, part: dict) -> None:
-        self.text += escape(part["text"] or "")
+        self.unescaped += part["text"] or ""
 
     def visit_image(self, part: dict) -> None:
         width, height = part["width"] or self.patch, part["height"] or self.patch
@@ -63,9 +70,12 @@ class PartVisitor:
     def visit_document(self, part: dict) -> None:
         self.attach(part, (part["pages"] or 1) * self.tokens_per_page)
 
-    def attach(self, part: dict, tokens: int) -> None:
-        self.attachments.append((len(self.text), part["type"], part["ref"], max(tokens, 1)))
-        self.text += f"<|{part['type']}|>"
+    def visit_other(self, part: dict) -> None:
+        self.attach(part, 1, "attachment")
+
+    def attach(self, part: dict, tokens: int, name: str | None = None) -> None:
+        self.attachments.append((len(self.finished()), part["type"], part["ref"], max(tokens, 1)))
+        self.text += f"<|{name or part['type']}|>"
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
@@ -74,8 +84,8 @@ def format_turns(turns: DataFrame) -> DataFrame:
     A conversation is its turns' ``formatted`` texts in order. ``loss_start`` and
     ``loss_end`` bound what is learned, the content of assistant turns, and are equal
     for others. ``attachments`` has each placeholder's place in ``formatted``, its
-    reference and its expanded token count. Null roles, parts and texts count as
-    empty. Turns are formatted one by one, so conversations can be of any length.
+    reference and its expanded token count; a part of an unknown type counts as one
+    token. Null roles, parts and texts count as empty. Turns are formatted one by one, so conversations can be of any length.
     """
 
     def form(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,9 +95,9 @@ def format_turns(turns: DataFrame) -> DataFrame:
                 visitor = PartVisitor()
                 for part in parts if parts is not None else ():
                     visitor.visit(part)
-                head = START + escape(role or "") + HEADER_END
-                end = len(head) + len(visitor.text) * (role == LEARNED_ROLE)
-                rows.append((conv_id, turn, role, head + visitor.text + END + "\n", len(head), end,
+                head, text = START + escape(role or "") + HEADER_END, visitor.finished()
+                end = len(head) + len(text) * (role == LEARNED_ROLE)
+                rows.append((conv_id, turn, role, head + text + END + "\n", len(head), end,
                              [(len(head) + at, *rest) for at, *rest in visitor.attachments]))
             out = pd.DataFrame(rows, columns=["conv_id", "turn", "role", "formatted", "loss_start",
                                               "loss_end", "attachments"])

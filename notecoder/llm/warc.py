@@ -26,14 +26,47 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|td|th|table|section|article|header|footer|nav|title|"
                     r"blockquote|pre|hr|option|dd|dt)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_TITLE = re.compile(r"<title\b[^>]*>", re.I)
+_TITLE_END = re.compile("</title", re.I)
+_LINK = re.compile(r"<a\b[^>]*>", re.I)
+_HREF = re.compile(r"\shref\s*+=\s*+", re.I)
+_VALUE = re.compile(r""""([^"]*+)"|'([^']*+)'|([^\s>"']++)""")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 
+def _whole_tags(page: str) -> tuple[str, str]:
+    """``page`` without scripts and the like, cut after the last tag that ends.
+
+    Each pattern for tags finds its end in the first part, so none reads the page twice.
+    """
+    page = _HIDDEN.sub(" ", page)
+    end = page.rfind(">") + 1
+    return page[:end], page[end:]
+
+
+def page_title(page: str) -> str | None:
+    """The text of the first title, or none."""
+    tags, rest = _whole_tags(page)
+    start = _TITLE.search(tags)
+    end = _TITLE_END.search(tags + rest, start.end()) if start else None
+    return page_text((tags + rest)[start.end():end.start()]) if end else None
+
+
+def page_links(page: str) -> list[str]:
+    """The addresses that the links of a page name, in order."""
+    page, found = _whole_tags(page)[0], []
+    for tag in _LINK.finditer(page):
+        name = _HREF.search(page, tag.start(), tag.end())
+        value = _VALUE.match(page, name.end()) if name else None
+        if value:
+            found.append(html.unescape(value[value.lastindex]).strip())
+    return found
+
+
 def page_text(page: str) -> str:
     """What a reader sees of an HTML page, a block element a line."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    tags, rest = _whole_tags(page)
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", tags)) + rest)
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -63,7 +96,10 @@ def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
 
 
 def decoded(payload: bytes, content_type: str) -> str:
-    """The payload in the character set that its header, or else the page, names."""
+    """The payload in the character set that its header, or else the page, names.
+
+    A page names it in its first 2,048 bytes, if at all: pages must say so in the first 1,024.
+    """
     named = _CHARSET.search(content_type.encode("latin-1", "replace")) or _CHARSET.search(payload[:2048])
     try:
         return payload.decode(named[1].decode() if named else "utf-8", "replace")
@@ -76,10 +112,8 @@ def derivatives(response: dict) -> list[dict]:
     status, headers, payload = split_response(response["block"] or b"")
     source = response["record_id"]
     page = decoded(payload, headers.get("content-type", ""))
-    title = _TITLE.search(page)
     about = {"status": status, "headers": headers, "payload_length": len(payload),
-             "title": page_text(title[1]) if title else None,
-             "links": [html.unescape("".join(link)).strip() for link in _LINK.findall(_HIDDEN.sub(" ", page))]}
+             "title": page_title(page), "links": page_links(page)}
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {response["target_uri"]} {kind}')}>"
            for kind in ("metadata", "conversion")}
     records = []
