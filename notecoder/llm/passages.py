@@ -15,11 +15,11 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecoder.llm.graph import bucket_links, components
-from notecoder.llm.tables import written
+from notecoder.llm.tables import join_facts, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -28,6 +28,8 @@ STRETCH_WORDS = 24
 # from STRETCH_WORDS + START_REACH - 1 words on, which is 51.
 START_REACH = 28
 RECALL = 0.95
+# Shared words in a row that make a passage; fewer, such as a lone repeated line, are ordinary text.
+PASSAGE_WORDS = 24
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -101,7 +103,7 @@ def _content(hashes: np.ndarray, at: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """A row for each band of each paragraph of a document."""
+    """A row for each paragraph of a document, with its bucket in each band."""
     n_bands = bands()
     seeds = _mixed(np.arange(1, 2 * n_bands + 1, dtype=np.uint64))
 
@@ -115,13 +117,12 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 ahead = np.cumsum([0, *(len(f[0]) for f in found)])[:-1]
                 at, n = at + np.repeat(ahead, [len(f[1]) for f in found]), _n_shingles(sizes)
                 lowest = [_reduced(np.minimum, _mixed(hashes ^ seed), at, n) for seed in seeds]
-                keys = [_mixed(_mixed(a * _ODD + b) + np.uint64(k)).view(np.int64)
-                        for k, (a, b) in enumerate(zip(lowest[::2], lowest[1::2]))]
-                yield pd.DataFrame({"bucket": np.concatenate(keys)} | {
-                    name: np.tile(values, n_bands) for name, values in (
-                        ("item", _content(hashes, at, n)), ("doc_id", ids), ("start", starts), ("n", sizes))})
+                keys = {f"bucket{k}": _mixed(_mixed(a * _ODD + b) + np.uint64(k)).view(np.int64)
+                        for k, (a, b) in enumerate(zip(lowest[::2], lowest[1::2]))}
+                yield pd.DataFrame({"item": _content(hashes, at, n), "doc_id": ids, "start": starts, "n": sizes} | keys)
 
-    return docs.mapInPandas(sketch, "bucket long, item long, doc_id long, start int, n int")
+    return docs.mapInPandas(sketch, "item long, doc_id long, start int, n int" + "".join(
+        f", bucket{k} long" for k in range(n_bands)))
 
 
 def _similar(value: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -196,7 +197,10 @@ def _extended(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _passages(doc_id: int, spans: list) -> list[tuple[int, int, bool, int]]:
-    """The passages of one document, cut wherever ``removed`` or the first document changes."""
+    """The passages of one document, cut wherever ``removed`` or the first document changes.
+
+    Shared words count only where ``PASSAGE_WORDS`` of them follow one another.
+    """
     none = np.iinfo(np.int64).max
     end = max(s["b"] for s in spans)
     first, held = np.full(end + 2, none), np.zeros(end + 2, dtype=bool)
@@ -208,6 +212,10 @@ def _passages(doc_id: int, spans: list) -> list[tuple[int, int, bool, int]]:
     removed = first != none
     first[held & ~removed] = doc_id
     shared = held | removed
+    edges = np.flatnonzero(np.diff(shared))
+    for a, b in zip(edges[::2], edges[1::2]):
+        if b - a < PASSAGE_WORDS:
+            shared[a + 1:b + 1] = removed[a + 1:b + 1] = False
     cuts = np.flatnonzero((np.diff(first) != 0) | (np.diff(removed) != 0) | (np.diff(shared) != 0))
     return [(int(a), int(b - a), bool(removed[a + 1]), int(first[a + 1]))
             for a, b in zip(cuts[:-1], cuts[1:]) if shared[a + 1]]
@@ -223,6 +231,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     holds such a stretch, and shorter ones from 24 words on by chance. Matches of
     stretches go on against the first occurrence until the texts differ.
 
+    Fewer than 24 shared words in a row, such as a line that many texts have, are no
+    passage and are left alone; several such lines together can be one.
+
     Returns a row a passage: ``doc_id, first_word, n_words, removed`` (false where this
     is the first occurrence) and ``first_doc_id``, the smallest document it is shared
     with. A new passage starts where either changes, so one copy of all shared text
@@ -230,20 +241,22 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     repeat an id count as one document; rows without an id are left out.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    bucket = Window.partitionBy("bucket")
-    found = written(_sketches(texts).withColumns({
-        "low": F.min("doc_id").over(bucket), "high": F.max("doc_id").over(bucket)})
-        .where("low < high").drop("low", "high"), "passages")
-    several = found.groupBy("bucket").agg(F.min("item").alias("a"), F.max("item").alias("b")).where("a < b")
-    candidates = written(found.join(several.select("bucket"), "bucket", "left_semi").groupBy("bucket", "item").agg(
-        F.min(F.struct("doc_id", "start", "n")).alias("at")), "passages")
+    sketches = written(_sketches(texts), "passages")
+    buckets = [c for c in sketches.columns if c.startswith("bucket")]
+    # From here on a paragraph is one row, however many documents have it.
+    contents = written(sketches.groupBy("item", *buckets).agg(
+        F.min(F.struct("doc_id", "start", "n")).alias("at"), F.max("doc_id").alias("last_id"), F.count("*").alias("n_places")), "passages")
+    members = contents.select("item", "at", "last_id", F.explode(F.array(*buckets)).alias("bucket"))
+    found = written(members.join(members.groupBy("bucket").agg(
+        F.min("at.doc_id").alias("low"), F.max("last_id").alias("high"), F.count("*").alias("n_items")).where("low < high"), "bucket"), "passages")
+    candidates = found.where("n_items > 1").select("bucket", "item", "at")
     wanted = candidates.groupBy("item").agg(F.min("at").alias("at")).select("item", "at.*")
     shingles = written(_paragraph_shingles(texts, wanted).dropDuplicates(["item"]), "passages")
     links = bucket_links(candidates.select("bucket", "item").join(
         shingles.select("item", F.array_distinct("value").alias("value")), "item"), _similar)
 
-    places = found.select("item", "doc_id", "start", "n").distinct()
-    items = places.groupBy("item").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.max("doc_id").alias("last_id"))
+    items = contents.join(found.select("item").distinct(), "item", "left_semi").select(
+        "item", F.struct("at.doc_id", "at.start").alias("at"), "last_id", "n_places")
     items = written(items.join(components(links), "item", "left").withColumn(
         "group", F.coalesce("component", "item")).drop("component"), "passages")
     groups = items.groupBy("group").agg(F.min(F.struct("at", "item")).alias("first"), F.max("last_id").alias("group_last"))
@@ -257,8 +270,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         shingles, "item").join(shingles.select(F.col("item").alias("other"), F.col("value").alias("_other")), "other")
     near = near.select("item", common("value", "_other").alias("parts"))
     known = written(items.join(near, "item", "left").select(
-        "item", "at", "first", "parts"), "passages")
-    placed = places.join(known, "item").withColumn("here", F.struct("doc_id", "start"))
+        "item", "at", "first", "parts", "n_places"), "passages")
+    placed = join_facts(sketches.select("item", "doc_id", "start", "n"), known, ["item"], "n_places").withColumn(
+        "here", F.struct("doc_id", "start"))
 
     def part(a: str, b: str, c: str, d: str) -> Column:
         return F.expr(f"struct(int({a}) as a, int({b}) as b, int({c}) as c, int({d}) as d)")
