@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecoder.llm.tables import first_rows, keyed, written
+from notecoder.operators.joins import broadcast_if_small
 
 # Copies that are held back, as ids only, before their run is handed on in parts.
 RUN_ROWS = 100_000
@@ -94,6 +95,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        F.col("head_id").alias("id"))).alias("best"),
         F.count("*").alias("size"))
     groups = groups.select(F.col("text_sha256").alias("_sha"), F.col("best.id").alias("_keep"), "size")
+    # A group here was cut by a splitter or is very long: there are few.
+    groups = broadcast_if_small(groups)
     joined = placed.join(groups, (placed["text_sha256"] == groups["_sha"]) & ~placed["whole"], "left")
     keep = F.when(F.col("whole"), F.col("head_id")).otherwise(F.col("_keep"))
     return joined.select(

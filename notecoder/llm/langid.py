@@ -7,7 +7,7 @@ gradient descent on a bounded sample of labelled rows.
 
 from __future__ import annotations
 
-import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,16 +20,13 @@ UNKNOWN = "und"
 GRAMS = (2, 3, 4)
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-# The sample that the model learns from: so many rows at most, and of each row one
-# stretch of at most so many characters, from any place in the text.
-SAMPLE_ROWS = 6000
-SAMPLE_CHARS = 1000
-# Share of rightly labelled texts that may be rejected.
+# The model learns from the whole texts of so many rows at most.
+SAMPLE_ROWS = 3000
+# Of one row in so many a short stretch is learned, too, since short texts look different.
+SHORT_EVERY = 4
+# Share of texts in one or two known languages that may be rejected.
 REJECTED_SHARE = 0.001
-# How far above an even guess a probability can still be rejected.
-GUESS_MARGIN = 0.05
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Every ASCII character that is not a letter separates words.
 _BYTES = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 _CHUNK = 1 << 20
@@ -61,6 +58,19 @@ def subwords(text: str) -> Iterator[np.ndarray]:
             yield np.concatenate(found)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
+def subword_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The different buckets of a whole text, ascending, and how often each occurs."""
+    total = np.zeros(BUCKETS, dtype=np.uint32)
+    for grams in subwords(text):
+        total += np.bincount(grams, minlength=BUCKETS).astype(np.uint32)
+    at = np.flatnonzero(total)
+    return at, total[at]
+
+
 @dataclass
 class LanguageModel:
     """Embeddings, softmax weights and calibration of a trained model."""
@@ -84,7 +94,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """The likeliest language, its calibrated probability and whether to accept it."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0, False
         p = _softmax(self.logits(text) / self.temperature)
         best = int(p.argmax())
@@ -96,19 +106,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.5,
+def train(grams: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 5, rate: float = 0.5,
           seed: int = 7) -> LanguageModel:
     """Fit embeddings and softmax on nine tenths, calibrate on the rest.
 
-    The temperature makes probabilities match how often the model is right. The
-    threshold rejects ``REJECTED_SHARE`` of the held-back texts at most, and only texts
-    whose language is little more than a guess, so texts in two languages stay.
+    ``grams`` has the :func:`subword_counts` of each text. The temperature makes
+    probabilities match how often the model is right. The threshold rejects
+    ``REJECTED_SHARE`` of the held-back texts that the model gets right and of pairs of them
+    in two languages, which are no less text for that.
     """
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
-    grams = [np.unique(np.concatenate([*subwords(t), np.zeros(0, np.uint32)]), return_counts=True) for t in texts]
     y = np.searchsorted(languages, labels) if languages else np.zeros(0, int)
-    order = rng.permutation(len(texts))
+    order = rng.permutation(len(grams))
     held, learn = order[:len(order) // 10], order[len(order) // 10:]
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     weights = rng.normal(0, 0.1, (DIMENSIONS, len(languages)))
@@ -130,7 +140,8 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.
             embeddings[at] -= pace * len(at) ** 0.5 * share * back
     model = LanguageModel(languages, embeddings, weights)
     if len(held):
-        logits = np.array([model.logits(texts[k]) for k in held])
+        logits = np.array([(model.scores[at] * counts[:, None]).sum(0) / max(counts.sum(), 1)
+                           for at, counts in (grams[k] for k in held)])
         right = np.arange(len(held)), y[held]
         grid = np.geomspace(0.05, 20, 60)
         # One text in so many may be wrong by chance: perfect answers don't mean certainty.
@@ -142,9 +153,10 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.
         model.temperature = float(grid[int(np.argmin(losses))])
         p = _softmax(logits / model.temperature)
         sure = p.max(1)[p.argmax(1) == y[held]]
+        other = np.roll(np.arange(len(held)), 1)
+        mixed = _softmax((logits + logits[other])[y[held] != y[held][other]] / 2 / model.temperature).max(1)
         if len(sure):
-            guess = 1 / len(languages)
-            model.threshold = min(guess + GUESS_MARGIN, float(np.quantile(sure, REJECTED_SHARE)))
+            model.threshold = float(np.quantile(np.concatenate([sure, mixed]), REJECTED_SHARE))
     return model
 
 
@@ -153,11 +165,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
+def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Train on at most about ``sample_rows`` labelled documents that are not held out.
 
-    Languages share the sample equally, so rare ones are learned as well. Rows and
-    stretches are chosen by a hash of text and id: the same rows give the same model.
+    Languages share the sample equally, so rare ones are learned as well. Rows are chosen
+    by a hash of the id: the same rows give the same model. Texts are read whole, and only
+    their subword counts reach the driver.
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out(F.col("doc_id")))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -166,13 +179,25 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAM
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     share = F.create_map(*[F.lit(x) for lang, n in counts.items()
                            for x in (lang, min(1.0, sample_rows / len(counts) / n))])
-    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.length("text") - sample_chars, F.lit(1)))
-    rows = labelled.where(draw < share[F.col("lang")]).select(
-        "lang", F.substr("text", start.cast("int"), F.lit(sample_chars)).alias("text"), "doc_id").collect()
-    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["text"]))
-    # One stretch in four is cut short, so that short texts are learned too.
-    texts = [r["text"][:40 + 10 * (k % 16)] if k % 4 == 0 else r["text"] for k, r in enumerate(rows)]
-    return train(texts, [r["lang"] for r in rows])
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for lang, doc_id, text in zip(batch["lang"], batch["doc_id"].astype("Int64"), batch["text"]):
+                parts, place = [text], zlib.crc32(text.encode("utf-8", "replace"))
+                if place % SHORT_EVERY == 0:
+                    start = place // SHORT_EVERY % max(len(text) - 100, 1)
+                    parts.append(text[start:start + 40 + place // 7 % 150])
+                for part in parts:
+                    at, n = subword_counts(part)
+                    rows.append((lang, doc_id, len(part), at.astype("<u2").tobytes(), n.astype("<u4").tobytes()))
+            yield pd.DataFrame(rows, columns=["lang", "doc_id", "size", "at", "n"]).astype({"doc_id": "Int64"})
+
+    rows = labelled.where(draw < share[F.col("lang")]).select("lang", F.col("doc_id").cast("long"), "text").mapInPandas(
+        count, "lang string, doc_id long, size int, at binary, n binary").collect()
+    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["size"], bytes(r["at"]), r["lang"]))
+    return train([(np.frombuffer(r["at"], "<u2").astype(np.int64), np.frombuffer(r["n"], "<u4")) for r in rows],
+                 [r["lang"] for r in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel | None = None) -> DataFrame:
@@ -204,7 +229,7 @@ def drop_unknown(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("boolean")
     def accepted(text: pd.Series) -> pd.Series:
         if not shared.value.languages:
-            return pd.Series([bool(t and _LETTER.search(t)) for t in text], dtype=bool)
+            return pd.Series([has_letter(t) for t in text], dtype=bool)
         return pd.Series([shared.value.predict(t)[2] for t in text], dtype=bool)
 
     return docs.where(accepted("text"))

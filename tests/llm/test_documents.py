@@ -118,6 +118,25 @@ def test_languages_are_told_apart_on_held_out_rows(spark):
     assert {r["lang_pred"] for r in found if r["doc_id"] in (1000, 1001)} == {"und"}
 
 
+def test_noise_is_rejected_and_mixed_texts_stay(spark):
+    rng = random.Random(2)
+    sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "tz", "ung"], "cc": ["eau", "oux", "é"]}
+    def text(*langs: str) -> str:
+        return " ".join("".join(rng.choices(sounds[lang], k=3)) for lang in langs for _ in range(rng.randint(20, 40)))
+
+    rows = [(i, text(lang), lang) for i, lang in enumerate(list(sounds) * 150)]
+    # Signs that are numbers but no letters, other signs, and letters of no known language.
+    odd = [(1000, "½ ² 12", None), (1001, "", None), *[(1100 + k, " ".join("".join(rng.choices("qwxyzфжд", k=6))
+                                                                       for _ in range(40)), None) for k in range(20)]]
+    mixed = [(1200 + k, text("aa", "bb"), None) for k in range(20)]
+    docs = spark.createDataFrame(rows + odd + mixed, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in langid.drop_unknown(docs).collect()}
+    assert not kept & {r[0] for r in odd} and kept >= {r[0] for r in mixed}
+    assert len(kept & set(range(450))) >= 448
+    found = {r["doc_id"]: r["lang_pred"] for r in langid.identify(docs).collect()}
+    assert found[1000] == found[1001] == "und"
+
+
 def test_nothing_to_learn_from_gives_unknown(spark):
     none = spark.createDataFrame([(1, "a text", None)], "doc_id long, text string, lang string")
     assert [tuple(r)[2:] for r in langid.identify(none).collect()] == [("und", 0.0, False)]
@@ -186,12 +205,14 @@ def test_passages_reach_to_where_the_texts_differ(spark):
     shared, line = " ".join(f"s{k}" for k in range(130)), [f"l{k}" for k in range(60)]
     changed = [*line[:29], "other", *line[30:]]
     between = " ".join(f"b{k}" for k in range(60))
+    lines = "\n".join(f"one of {k} short lines" for k in range(6))
     rows = [(1, f"a b c {shared} d e"), (2, f"f {shared} {between} {shared} h"), (3, f"i\n{' '.join(line)}\nj"),
-            (4, f"k l\n{' '.join(changed)}\nm"), (5, "n\nfour words a line\no"), (6, "four words a line\np")]
+            (4, f"k l\n{' '.join(changed)}\nm"), (5, "n\nfour words a line\no"), (6, "four words a line\np"),
+            (7, f"q\n{lines}\nr"), (8, f"{lines}\ns"), (9, f"t\nYes\n{' '.join(f't{k}' for k in range(90))}"), (10, "Yes\nu")]
     found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, found)) == [
         (1, 3, 130, False, 1), (2, 1, 130, True, 1), (2, 191, 130, True, 1), (3, 1, 60, False, 3),
-        (4, 2, 60, True, 3), (5, 1, 4, False, 5), (6, 0, 4, True, 5)]
+        (4, 2, 60, True, 3), (7, 1, 30, False, 7), (8, 0, 30, True, 7)]
 
 
 def test_store_reads_back_every_token(spark, docs, rows, ids, tokenizer, tmp_path):
