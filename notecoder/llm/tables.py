@@ -67,3 +67,15 @@ def running_total(df: DataFrame, group: str, order: str, value: Column, name: st
             .join(ahead, [group, "_bucket"])
             .withColumn(name, F.col("_ahead") + F.col("_within"))
             .drop("_value", "_bucket", "_ahead", "_within"))
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, keys: list[str], size: str, parts: int = 1000) -> DataFrame:
+    """Inner join of written ``rows`` with one row of ``facts`` for each key.
+
+    ``size`` is the fact that counts a key's rows. Keys that hold over ``1 / parts`` of all
+    rows, fewer than ``parts`` of them, reach every task instead of sending their rows to one.
+    """
+    hot = F.col(size) > rows.count() // parts
+    many = F.broadcast(facts.where(hot))
+    return rows.join(many, keys).unionByName(
+        rows.join(many.select(*keys), keys, "left_anti").join(facts.where(~hot), keys))
