@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from notecoder.operators.joins import broadcast_if_small
 from notecoder.session import work_folder
 
 # A word is a run of anything but the six ASCII white-space characters.
@@ -23,11 +24,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def keyed(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` written as ``_row``, a key for each row, and ``_doc``, its columns.
+    """``docs`` as ``_row``, a key for each row, and ``_doc``, its columns.
 
-    Ids may be null or repeated, and the columns may have any names.
+    Ids may be null or repeated, and the columns may have any names. Rows of a Parquet table
+    that was just read are known by their file and their place in it. Any other table is
+    written first, so that its keys stay the same.
     """
-    return written(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc")), name)
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        return written(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc")), name)
+    path, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    # One row for each file.
+    files = written(docs.select(path.alias("_file")).distinct().select(
+        "_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_number")), name)
+    return docs.select(path.alias("_file"), place.alias("_place"), F.struct("*").alias("_doc")).join(
+        broadcast_if_small(files), "_file").select((F.shiftleft("_number", 33) + F.col("_place")).alias("_row"), "_doc")
 
 
 def first_rows(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:

@@ -37,14 +37,16 @@ def folder(spark, tmp_path_factory) -> str:
     return path
 
 
-def test_stages_keep_columns_and_whole_texts(spark, folder):
+def test_stages_keep_columns_and_whole_texts(spark, folder, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names the folder of tokenizer files")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     kept, originals = {}, {" ".join((r["text"] or "").split()) for r in docs.collect()}
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, folder).cache()
+        out = str(tmp_path / name.replace(" ", "-"))
+        stage(spark, docs, folder).write.parquet(out)
+        docs = spark.read.parquet(out)
         kept[name] = docs.collect()
         if name != "best-fit packing":
             assert docs.columns == columns
