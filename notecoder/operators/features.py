@@ -21,7 +21,7 @@ from notecoder.plans.text import SECTION_NAMES, featured_text
 # Sections whose text is fed to the model.
 MODEL_SECTIONS = ["CHIEF_COMPLAINT", "HISTORY_OF_PRESENT_ILLNESS", "ASSESSMENT", "DISCHARGE_DIAGNOSIS"]
 # Raise it when notes get other features, so that saved models are trained again.
-FEATURES_VERSION = 2
+FEATURES_VERSION = 3
 TEXT_FEATURES = 1 << 15
 SECTION_FEATURES = 1 << 13
 GROUPS = ("use_main_text", "use_section_texts", "use_binary_indicators", "use_numerical_features",
@@ -101,14 +101,5 @@ def assemble(df: DataFrame, titles: list[str | None], groups: dict[str, bool],
     return model.transform(tokens), model
 
 
-def assemble_checkpointed(df: DataFrame, titles: list[str | None], groups: dict[str, bool],
-                          train_filter) -> tuple[DataFrame, PipelineModel]:
-    """As ``assemble``, but the token table is checkpointed once so the fitting
-    passes (IDF, scaler) and the final transform do not redo the text work."""
-    tokens = with_model_tokens(df, titles).checkpoint()
-    model = feature_pipeline(groups).fit(tokens.where(train_filter))
-    return model.transform(tokens), model
-
-
 __all__ = ["featured_text", "with_model_tokens", "feature_pipeline", "assemble", "section_vectors",
            "MODEL_SECTIONS", "GROUPS"]

@@ -3,8 +3,8 @@
 Samples are the labelled rows; their features come from the full text of the
 discharge summaries behind them.  The validation tenth is the exact
 smallest-hash split, and only training rows fit the IDF weights, the count
-scaler and the classifiers.  The feature table is checkpointed once and then
-shared by every per-code fit and every candidate setting.
+scaler and the classifiers.  The feature table is checkpointed once, and all codes
+and all candidate settings are fitted in the same passes over it.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import json
 import posixpath
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +38,20 @@ from notecoder.sources import uploads as up
 
 ALL_GROUPS = {g: True for g in fx.GROUPS}
 # Candidate settings tried by every training job: feature groups and L2
-# strength.  They are the same for any number of rows; the best by validation
+# penalty.  They are the same for any number of rows; the best by validation
 # macro F1 is kept.
 CANDIDATES = (
-    ({**ALL_GROUPS, "use_main_text": False, "use_section_texts": False}, 0.1),
-    ({**ALL_GROUPS, "use_main_text": False}, 0.1),
-    (ALL_GROUPS, 0.1),
+    ({**ALL_GROUPS, "use_main_text": False, "use_section_texts": False}, 0.001),
+    (ALL_GROUPS, 0.001),
+    (ALL_GROUPS, 0.0003),
+    (ALL_GROUPS, 0.003),
 )
+# Settings that are compared: the groups that can be switched off, and penalties.
+SWITCHED_GROUPS = ("use_section_texts", "use_binary_indicators", "use_numerical_features")
+PENALTIES = (0.001, 0.01)
+# Passes over the rows; after the first ones the weaker half of the settings is dropped.
+STEPS = 20
+TRIAL_STEPS = 8
 RUN_FILE_SCHEMA = "file_id long, run_folder string, file_name string, written_at timestamp, content string"
 
 
@@ -95,16 +104,9 @@ def training_data(spark: SparkSession, source_dir: str, test_rows: bool = False)
 
 
 def token_table(data: TrainingData) -> DataFrame:
-    """Token arrays, flags, counts and mentions of every sample, checkpointed
-    once so that each candidate setting reuses the text work."""
-    return fx.with_model_tokens(data.featured, data.titles).checkpoint()
-
-
-def feature_table(tokens: DataFrame, groups: dict[str, bool]):
-    """Fit the feature stages on training rows and checkpoint the vectors."""
-    feature_model = fx.feature_pipeline(groups).fit(tokens.where(F.col("split") == splits.TRAIN))
-    table = feature_model.transform(tokens).select("sample_id", "split", "y", "features").checkpoint()
-    return table, feature_model
+    """Feature inputs and labels of every sample, checkpointed once so that each pass
+    and each setting reuses the text work."""
+    return md.feature_inputs(fx.with_model_tokens(data.featured, data.titles), "sample_id", "split", "y").checkpoint()
 
 
 def validation_cells(scored: DataFrame, model: md.CodeModel) -> DataFrame:
@@ -112,40 +114,73 @@ def validation_cells(scored: DataFrame, model: md.CodeModel) -> DataFrame:
                                 threshold=model.threshold)
 
 
-def macro_f1(cells: DataFrame) -> float:
-    row = ev.per_code_metrics(cells).agg(F.avg("f1")).first()
-    return float(row[0] or 0.0)
+def setting_cells(trainer: md.Trainer, valid: DataFrame, vocabulary: list[str], threshold: float = 0.5) -> DataFrame:
+    """Validation cells of every setting that ``trainer`` holds; ``run_id`` is its place."""
+    n = len(vocabulary)
+    codes = F.array(*[F.lit(c) for c in vocabulary])
+    each = F.transform(F.sequence(F.lit(0), F.lit(len(trainer.settings) - 1)), lambda k: F.struct(
+        k.cast("string").alias("run_id"), F.slice("raw_probabilities", k * n + 1, n).alias("p")))
+    scored = md.probabilities(valid, trainer.features, trainer.x).select("sample_id", "y", F.explode(each).alias("s"))
+    cells = scored.select("sample_id", "s.run_id", F.explode(F.arrays_zip(
+        codes.alias("code"), F.col("y"), F.col("s.p").alias("score"))).alias("c"))
+    return cells.select("run_id", F.col("sample_id").alias("hadm_id"), "c.code", "c.score", "c.y",
+                        (F.col("c.score") > threshold).cast("int").alias("pred")).checkpoint()
+
+
+def macro_f1(cells: DataFrame) -> dict[str, float]:
+    """Mean F1 over codes, by ``run_id``."""
+    rows = ev.per_code_metrics(cells).groupBy("run_id").agg(F.avg("f1").alias("f1")).collect()
+    return {r["run_id"]: float(r["f1"] or 0.0) for r in rows}
+
+
+def mean_auc(cells: DataFrame) -> dict[str, float]:
+    """Mean ROC AUC over codes that have both classes, by ``run_id``."""
+    counts = cells.groupBy("run_id", "code").agg(F.sum("y").alias("p"), F.count(F.lit(1)).alias("n"))
+    both = counts.where((F.col("p") > 0) & (F.col("p") < F.col("n"))).select("run_id", "code")
+    rows = ev.roc_auc(cells).join(both, ["run_id", "code"], "left_semi").groupBy("run_id").agg(F.avg("auc").alias("auc")).collect()
+    return {r["run_id"]: float(r["auc"] or 0.0) for r in rows}
+
 
+def new_trainer(data: TrainingData, tokens: DataFrame, settings, weighted: bool = False) -> md.Trainer:
+    """A trainer for ``(groups, penalty)`` settings, with everything fitted on training rows."""
+    train = tokens.where(F.col("split") == splits.TRAIN)
+    features = md.fit_features(train)
+    return md.Trainer(md.training_blocks(train, features), features, len(data.vocabulary),
+                      [md.Setting(*s) for s in settings], weighted)
 
-def mean_auc(cells: DataFrame) -> float:
-    """Mean ROC AUC over codes that have both classes."""
-    counts = cells.groupBy("code").agg(F.sum("y").alias("p"), F.count(F.lit(1)).alias("n"))
-    both = counts.where((F.col("p") > 0) & (F.col("p") < F.col("n"))).select("code")
-    auc = ev.roc_auc(cells).join(both, "code", "left_semi")
-    return float(auc.agg(F.avg("auc")).first()[0] or 0.0)
 
+def model_of(trainer: md.Trainer, k: int, data: TrainingData, f1: float, weighted: bool = False) -> md.CodeModel:
+    """The model under setting ``k`` as it stands."""
+    setting = trainer.settings[k]
+    about = {"groups": setting.groups, "penalty": setting.penalty, "steps": trainer.steps, "weighted": weighted,
+             "text_column": "clinical_weighted_text", "validation_f1_macro": f1}
+    if weighted:
+        about["positive_weights"] = trainer.positive_weight.tolist()
+    return md.CodeModel(data.vocabulary, data.titles, trainer.features, trainer.weights(k), settings=about)
 
-def fit_best(data: TrainingData, weighted: bool = False, candidates=CANDIDATES, max_iter: int = 30,
+
+def fit_best(data: TrainingData, weighted: bool = False, candidates=CANDIDATES, steps: int = STEPS,
              tokens: DataFrame | None = None):
-    """Fit every candidate setting and keep the best by validation macro F1.
+    """Fit all candidate settings together and keep the best by validation macro F1.
 
-    Returns the best model and its validation rows with ``raw_probabilities``.
+    Of three settings or more the weaker half is dropped after a few steps; the others go
+    on from there. Returns the best model and its validation rows with ``raw_probabilities``.
     """
     tokens = token_table(data) if tokens is None else tokens
-    best = None
-    for groups, reg in candidates:
-        table, feature_model = feature_table(tokens, groups)
-        train = table.where(F.col("split") == splits.TRAIN)
-        valid = table.where(F.col("split") == splits.VALIDATION)
-        model = md.train_multilabel(train, data.vocabulary, data.titles, feature_model,
-                                    reg_param=reg, max_iter=max_iter, weighted=weighted,
-                                    settings={"groups": groups, "text_column": "clinical_weighted_text"})
-        scored = md.score(valid, model)
-        f1 = macro_f1(validation_cells(scored, model))
-        model.settings["validation_f1_macro"] = f1
-        if best is None or f1 > best[1]:
-            best = (model, f1, scored)
-    return best[0], best[2]
+    valid = tokens.where(F.col("split") == splits.VALIDATION)
+    trainer = new_trainer(data, tokens, candidates, weighted)
+
+    def best_first() -> list[tuple[float, int]]:
+        f1 = macro_f1(setting_cells(trainer, valid, data.vocabulary))
+        return sorted(((f1.get(str(k), 0.0), k) for k in range(len(trainer.settings))), key=lambda e: (-e[0], e[1]))
+
+    if len(candidates) > 2:
+        trainer.run(min(TRIAL_STEPS, steps))
+        trainer.keep(sorted(k for _, k in best_first()[:-(-len(candidates) // 2)]))
+    trainer.run(steps - trainer.steps)
+    f1, k = best_first()[0]
+    model = model_of(trainer, k, data, f1, weighted)
+    return model, md.probabilities(valid, model.features, model.weights)
 
 
 def write_run_manifest(spark: SparkSession, model: md.CodeModel, path: str) -> None:
@@ -190,32 +225,42 @@ def trained_model(spark: SparkSession, source_dir: str, weighted: bool = False,
     return md.load_model(spark, posixpath.join(folder, "model")), scored, data
 
 
-def registered_model(spark: SparkSession, source_dir: str, weighted: bool = False) -> md.CodeModel:
-    """The saved model for the tables in a folder, trained and saved on first use.
+def registered_model(spark: SparkSession, source_dir: str, weighted: bool = False,
+                     retrain: bool = False) -> md.CodeModel:
+    """The current model for a folder of tables, trained on first use or with ``retrain``.
 
-    Models are kept by the tables' content and the settings tried, so new data or new
-    settings get a new model. The run manifest is written last: without it a model is
-    incomplete and trained again. Errors in reading a complete one surface.
+    New rows alone don't change it. Each training is a version of its own, and the name of
+    the current one is written last, so a training that fails leaves the old one in use.
     """
-    settings = f"{data_fingerprint(spark, source_dir)}|{fx.FEATURES_VERSION}|{CANDIDATES}|{weighted}"
-    key = hashlib.md5(settings.encode()).hexdigest()
-    path = posixpath.join(work_folder(spark, "model-registry", fresh=False), key)
-    manifest = posixpath.join(path, "run_manifest")
-    if not tables.written(spark, manifest):
-        model, _ = fit_best(training_data(spark, source_dir), weighted=weighted)
-        md.save_model(model, path)
-        write_run_manifest(spark, model, manifest)
-    return md.load_model(spark, path)
+    return md.load_model(spark, _current_version(spark, source_dir, weighted, retrain))
 
 
-def data_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Row counts and order-free hashes of the tables that models learn from."""
-    parts = []
-    for read in (tables.notes, tables.diagnoses, tables.dictionary):
-        df = read(spark, source_dir)
-        hashed = F.xxhash64(*df.columns)
-        parts.append(tuple(df.agg(F.count(F.lit(1)), F.bit_xor(hashed), F.sum(hashed.cast("decimal(38,0)"))).first()))
-    return str(parts)
+def pinned_model(spark: SparkSession, source_dir: str, folder: str) -> md.CodeModel:
+    """The model that was current when ``folder`` first asked, even after a new training.
+
+    Streams use it, so that all rows of one output come from one model.
+    """
+    pin = posixpath.join(folder, "model-version")
+    if not tables.written(spark, pin):
+        _write_version(spark, _current_version(spark, source_dir), pin)
+    return md.load_model(spark, spark.read.text(pin).first()[0])
+
+
+def _write_version(spark: SparkSession, path: str, name: str) -> None:
+    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(name)
+
+
+def _current_version(spark: SparkSession, source_dir: str, weighted: bool = False, retrain: bool = False) -> str:
+    settings = hashlib.md5(f"{fx.FEATURES_VERSION}|{CANDIDATES}|{weighted}".encode()).hexdigest()
+    folder = posixpath.join(source_folder(spark, "model-registry", source_dir), settings)
+    current = posixpath.join(folder, "current")
+    if retrain or not tables.written(spark, current):
+        model, _ = fit_best(training_data(spark, source_dir), weighted=weighted)
+        path = posixpath.join(folder, uuid.uuid4().hex)
+        md.save_model(model, posixpath.join(path, "model"))
+        write_run_manifest(spark, model, posixpath.join(path, "manifest"))
+        _write_version(spark, posixpath.join(path, "model"), current)
+    return spark.read.text(current).first()[0]
 
 
 # ------------------------------------------------------------------ jobs
@@ -239,7 +284,7 @@ def evaluate_trained_model_job(spark: SparkSession, source_dir: str) -> DataFram
     data = training_data(spark, source_dir, test_rows=True)
     tokens = token_table(data)
     model, _ = fit_best(data, tokens=tokens)
-    test = md.score(model.features.transform(tokens.where(F.col("split") == splits.TEST)), model)
+    test = md.probabilities(tokens.where(F.col("split") == splits.TEST), model.features, model.weights)
     folder = source_folder(spark, "model-evaluation", source_dir)
     codes, _ = md.decode(model)
     true = F.filter(F.transform(F.arrays_zip(F.array(*map(F.lit, model.vocabulary)).alias("code"), F.col("y").alias("y")),
@@ -247,7 +292,8 @@ def evaluate_trained_model_job(spark: SparkSession, source_dir: str) -> DataFram
     predictions = posixpath.join(folder, "predictions")
     test.select("sample_id", "y", "raw_probabilities", codes.alias("predicted_codes"),
                 true.alias("true_codes")).write.mode("overwrite").parquet(predictions)
-    cells = validation_cells(spark.read.parquet(predictions), model)
+    cells = ev.compare_predictions(spark.read.parquet(predictions), labelled_dataset(spark, source_dir),
+                                   model.vocabulary, model.threshold).checkpoint()
     labels = ev.run_labels(spark.createDataFrame([("model", model.vocabulary)], "run_id string, label_order array<string>"))
     summary = ev.evaluate(cells, labels)
     write_report(summary, ev.code_report(cells, labels), posixpath.join(folder, "report"))
@@ -258,7 +304,7 @@ def save_and_reload_model_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Validation scores of the trained model beside those of its reloaded copy."""
     loaded, scored, data = trained_model(spark, source_dir, name="saved-model")
     valid = data.featured.where(F.col("split") == splits.VALIDATION)
-    rescored = md.score(loaded.features.transform(fx.with_model_tokens(valid, loaded.titles)), loaded)
+    rescored = md.score(fx.with_model_tokens(valid, loaded.titles), loaded)
     before = _validation_output(scored, loaded)
     after = _validation_output(rescored, loaded).withColumnRenamed("probability", "reloaded_probability")
     return before.join(after.drop("y"), ["sample_id", "code"])
@@ -269,7 +315,7 @@ def score_texts(df: DataFrame, model: md.CodeModel, threshold: float | None = No
 
     Without a ``threshold`` the model's own decides which codes are predicted."""
     featured = featured_frame(df.withColumn("text", F.coalesce("text", F.lit(""))))
-    scored = md.score(model.features.transform(fx.with_model_tokens(featured, model.titles)), model)
+    scored = md.score(fx.with_model_tokens(featured, model.titles), model)
     codes, titles = md.decode(model, threshold=threshold)
     return scored.withColumn("predicted_icd9_codes", codes).withColumn("predicted_descriptions", titles)
 
@@ -315,40 +361,65 @@ def code_note_folder(spark: SparkSession, folder: str, model: md.CodeModel, outp
 
 
 def feature_group_contributions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validation AUC with all feature groups and with each optional group left out."""
+    """Validation AUC with all feature groups and with each one left out, fitted together."""
     data = training_data(spark, source_dir)
-    tokens = token_table(data)
-    base_groups, reg = ALL_GROUPS, 0.1
-    rows = []
-    for left_out in (None, *[g for g in fx.GROUPS if base_groups[g]]):
-        groups = {g: base_groups[g] and g != left_out for g in fx.GROUPS}
-        model, scored = fit_best(data, candidates=((groups, reg),), tokens=tokens)
-        rows.append((left_out or "none", mean_auc(validation_cells(scored, model))))
-    baseline = rows[0][1]
-    df = spark.createDataFrame(rows, "left_out string, validation_auc double")
-    return df.withColumn("contribution", F.lit(baseline) - F.col("validation_auc"))
+    return group_contributions(data, token_table(data))
+
+
+def group_contributions(data: TrainingData, tokens: DataFrame, penalty: float = 0.001, steps: int = STEPS) -> DataFrame:
+    """``left_out, validation_auc, contribution``: what the AUC loses without each group."""
+    left_out = [None, *fx.GROUPS]
+    trainer = new_trainer(data, tokens, [({g: g != out for g in fx.GROUPS}, penalty) for out in left_out])
+    trainer.run(steps)
+    auc = mean_auc(setting_cells(trainer, tokens.where(F.col("split") == splits.VALIDATION), data.vocabulary))
+    rows = [(out or "none", auc.get(str(k), 0.0), auc.get("0", 0.0) - auc.get(str(k), 0.0)) for k, out in enumerate(left_out)]
+    return tokens.sparkSession.createDataFrame(rows, "left_out string, validation_auc double, contribution double")
+
+
+def compare_settings(data: TrainingData, tokens: DataFrame, penalties=PENALTIES, steps: int = STEPS) -> DataFrame:
+    """Validation scores of every combination of switched groups and penalties, best first.
+
+    All of them share each pass over the training rows.
+    """
+    switched = [dict(zip(SWITCHED_GROUPS, on)) for on in product((True, False), repeat=len(SWITCHED_GROUPS))]
+    settings = [({**ALL_GROUPS, **groups}, float(penalty)) for groups in switched for penalty in penalties]
+    trainer = new_trainer(data, tokens, settings)
+    trainer.run(steps)
+    cells = setting_cells(trainer, tokens.where(F.col("split") == splits.VALIDATION), data.vocabulary)
+    spark = tokens.sparkSession
+    names = [str(k) for k in range(len(settings))]
+    labels = ev.run_labels(spark.createDataFrame([(k, data.vocabulary) for k in names], "run_id string, label_order array<string>"))
+    known = spark.createDataFrame([(k, *(groups[g] for g in SWITCHED_GROUPS), penalty) for k, (groups, penalty) in zip(names, settings)],
+                                  "run_id string, " + "".join(f"{g} boolean, " for g in SWITCHED_GROUPS) + "penalty double")
+    # One row for each setting.
+    order = Window.orderBy(F.desc("f1_macro"), F.col("run_id").cast("int"))
+    return known.join(ev.evaluate(cells, labels), "run_id").select(
+        *SWITCHED_GROUPS, "penalty", "true_positives", "false_positives", "false_negatives", "true_negatives",
+        "micro_f1", "f1_macro", "subset_accuracy", "auc", "loss", F.row_number().over(order).cast("int").alias("rank"))
+
+
+def compare_model_settings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    data = training_data(spark, source_dir)
+    return compare_settings(data, token_table(data))
 
 
 def early_stopping_selection_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Evaluate checkpoints of growing iteration budgets, stop after two
-    evaluations without a better validation macro F1 and keep the best.
+    """Evaluate one training at growing numbers of steps, stop after two evaluations
+    without a better validation macro F1 and keep the best.
 
-    The kept model and its manifest are in the job's folder ``early-stopping``."""
+    The training goes on between evaluations, so no step is repeated. The kept model and
+    its manifest are in the job's folder ``early-stopping``."""
     data = training_data(spark, source_dir)
-    groups, reg = ALL_GROUPS, 0.1
-    table, feature_model = feature_table(token_table(data), groups)
-    train = table.where(F.col("split") == splits.TRAIN)
-    valid = table.where(F.col("split") == splits.VALIDATION)
+    tokens = token_table(data)
+    trainer = new_trainer(data, tokens, [(ALL_GROUPS, 0.001)])
+    valid = tokens.where(F.col("split") == splits.VALIDATION)
     evaluations, best, since, patience, kept = [], -1.0, 0, 2, None
-    for step, iters in enumerate((1, 2, 4, 8, 16, 32, 64)):
-        model = md.train_multilabel(train, data.vocabulary, data.titles, feature_model,
-                                    reg_param=reg, max_iter=iters,
-                                    settings={"groups": groups, "text_column": "clinical_weighted_text"})
-        f1 = macro_f1(validation_cells(md.score(valid, model), model))
-        model.settings["validation_f1_macro"] = f1
+    for step, steps in enumerate((1, 2, 4, 8, 16, 32, 64)):
+        trainer.run(steps - trainer.steps)
+        f1 = macro_f1(setting_cells(trainer, valid, data.vocabulary)).get("0", 0.0)
         since = 0 if f1 > best else since + 1
-        best, kept = (f1, model) if f1 > best else (best, kept)
-        evaluations.append((step, iters, f1))
+        best, kept = (f1, model_of(trainer, 0, data, f1)) if f1 > best else (best, kept)
+        evaluations.append((step, steps, f1))
         if since >= patience:
             break
     folder = source_folder(spark, "early-stopping", source_dir)

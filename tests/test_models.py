@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from notecoder.operators import models as md
@@ -36,7 +38,7 @@ def test_validation_rows_and_quality(trained):
         neg = [r.probability for r in rows if r.code == code and r.y == 0]
         if pos and neg:
             aucs.append(_auc(pos, neg))
-    assert sum(aucs) / len(aucs) > 0.6
+    assert sum(aucs) / len(aucs) >= 0.7
 
 
 def test_save_and_load_keep_scores(spark, trained):
@@ -84,9 +86,7 @@ def test_candidates_do_not_depend_on_rows():
     assert any(groups["use_main_text"] for groups, _ in modeling.CANDIDATES)
 
 
-def test_new_model_is_good_on_unseen_rows(spark, sf001, monkeypatch):
-    # One setting is enough to test the report; the job tries all of them.
-    monkeypatch.setattr(modeling.fit_best, "__defaults__", (False, modeling.CANDIDATES[:1], 30, None))
+def test_new_model_is_good_on_unseen_rows(spark, sf001):
     row = modeling.evaluate_trained_model_job(spark, sf001).first()
     assert row["auc"] >= 0.7 and row["micro_f1"] >= 0.4
     precision = row["true_positives"] / (row["true_positives"] + row["false_positives"])
@@ -96,15 +96,95 @@ def test_new_model_is_good_on_unseen_rows(spark, sf001, monkeypatch):
     assert spark.read.json(f"{folder}/report/report_json").count() == 1
 
 
-def test_new_data_gets_a_new_model(spark, sf0001, tmp_path):
+def test_new_notes_keep_the_model_until_it_is_trained_again(spark, sf0001, tmp_path):
     from notecoder.sources import tables
 
+    source, work = str(tmp_path / "tables"), str(tmp_path / "stream")
     for name in (tables.NOTES, tables.DIAGNOSES, tables.DICTIONARY):
-        spark.read.parquet(tables.table_path(sf0001, name)).write.parquet(tables.table_path(str(tmp_path), name))
-    before = modeling.data_fingerprint(spark, str(tmp_path))
-    assert before == modeling.data_fingerprint(spark, sf0001)
-    tables.diagnoses(spark, sf0001).limit(1).write.mode("append").parquet(tables.table_path(str(tmp_path), tables.DIAGNOSES))
-    assert before != modeling.data_fingerprint(spark, str(tmp_path))
+        spark.read.parquet(tables.table_path(sf0001, name)).write.parquet(tables.table_path(source, name))
+    first = modeling.pinned_model(spark, source, work)
+    tables.notes(spark, sf0001).withColumns({"row_id": F.col("row_id") + 10**9, "text": F.concat(F.lit("Addendum. "), "text")}).write.mode("append").parquet(
+        tables.table_path(source, tables.NOTES))
+    assert (modeling.registered_model(spark, source).weights == first.weights).all()
+    later = modeling.registered_model(spark, source, retrain=True)
+    assert later.weights.shape != first.weights.shape or (later.weights != first.weights).any()
+    assert (modeling.pinned_model(spark, source, work).weights == first.weights).all()
+
+
+def made_up_rows(spark, n: int = 600):
+    """Samples of three codes: the first follows a term, the second a flag, the third nothing."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in range(n):
+        a, b = int(rng.random() < 0.3), int(rng.random() < 0.5)
+        terms = [f"t{rng.integers(30)}" for _ in range(12)] + ["gout"] * a
+        rows.append((str(k), "validation" if k % 5 == 0 else "train", [a, b, int(rng.random() < 0.1)], terms, ["x"],
+                     [float(b), 1.0], [float(rng.random())], [0.0]))
+    tokens = spark.createDataFrame(rows, "sample_id string, split string, y array<int>, main_tokens array<string>, "
+                                         "section_tokens array<string>, f array<double>, c array<double>, m array<double>")
+    tokens = tokens.select("*", *[array_to_vector(old).alias(f"{new}_vec") for old, new in
+                                  (("f", "flag"), ("c", "count"), ("m", "mention"))])
+    data = modeling.TrainingData(["a", "b", "c"], [None] * 3, None)
+    return data, md.feature_inputs(tokens, "sample_id", "split", "y").checkpoint()
+
+
+def test_codes_fitted_together_match_one_fitted_alone(spark):
+    data, tokens = made_up_rows(spark)
+    settings = [(modeling.ALL_GROUPS, 0.01), ({**modeling.ALL_GROUPS, "use_binary_indicators": False}, 0.01)]
+    trainer = modeling.new_trainer(data, tokens, settings)
+    trainer.run(40)
+    # The same problem solved without Spark, by plain gradient steps.
+    rows = tokens.where("split = 'train'").select(*md._INPUTS, "y").collect()
+    x = md._matrix([trainer.features.entries(*map(np.array, r[:-1])) for r in rows], trainer.features.size, float)
+    held = np.flatnonzero(np.abs(x).sum(0))
+    x, y, w = x[:, held], np.array([r["y"] for r in rows], dtype=float), np.zeros((len(held), 3))
+    penalty = np.full((len(held), 1), 0.01)
+    penalty[-1] = 0
+    for _ in range(20_000):
+        w -= 0.5 * (x.T @ (1 / (1 + np.exp(-x @ w)) - y) / len(x) + penalty * w)
+    assert trainer.weights(0)[held] == pytest.approx(w, abs=0.02)
+    a, b = trainer.features.ranges["use_binary_indicators"]
+    assert not trainer.weights(1)[a:b].any() and trainer.weights(0)[a, 1] > 0.5
+
+
+def test_training_goes_on_where_it_stopped(spark):
+    data, tokens = made_up_rows(spark, 200)
+    whole, parts = (modeling.new_trainer(data, tokens, [(modeling.ALL_GROUPS, p) for p in (0.01, 0.1)]) for _ in range(2))
+    whole.run(6)
+    parts.run(2)
+    parts.keep([1])
+    parts.run(4)
+    assert parts.weights(0) == pytest.approx(whole.weights(1), abs=1e-4)
+
+
+def test_positives_weigh_more_when_asked(spark):
+    data, tokens = made_up_rows(spark)
+    plain, weighted = (modeling.fit_best(data, w, [(modeling.ALL_GROUPS, 0.01)], 15, tokens) for w in (False, True))
+    means = [np.mean([r["raw_probabilities"] for r in scored.collect()], axis=0) for _, scored in (plain, weighted)]
+    assert means[0][2] < 0.2 and means[1][2] > 0.4  # the rare code
+    positives = weighted[0].settings["positive_weights"]
+    assert positives[2] > positives[0] > positives[1] > 0.5
+
+
+def test_a_group_that_matters_contributes(spark):
+    data, tokens = made_up_rows(spark)
+    found = {r["left_out"]: r["contribution"] for r in modeling.group_contributions(data, tokens).collect()}
+    assert set(found) == {"none", *modeling.fx.GROUPS} and found["none"] == 0
+    assert found["use_binary_indicators"] > 0.1 and found["use_main_text"] > 0.1
+    assert abs(found["use_code_mentions"]) < 0.02
+
+
+def test_settings_are_compared(spark):
+    data, tokens = made_up_rows(spark)
+    rows = modeling.compare_settings(data, tokens, penalties=(0.01, 0.1), steps=10).collect()
+    assert len({(r["use_section_texts"], r["use_binary_indicators"], r["use_numerical_features"], r["penalty"]) for r in rows}) == 16
+    positives = sum(sum(r["y"]) for r in tokens.where("split = 'validation'").collect())
+    for r in rows:
+        assert r["true_positives"] + r["false_negatives"] == positives
+        assert r["true_positives"] + r["false_positives"] + r["false_negatives"] + r["true_negatives"] == 360
+    by_rank = sorted(rows, key=lambda r: r["rank"])
+    assert [r["rank"] for r in by_rank] == list(range(1, 17)) and by_rank[0]["use_binary_indicators"]
+    assert [r["f1_macro"] for r in by_rank] == sorted((r["f1_macro"] for r in rows), reverse=True)
 
 
 def test_early_stopping_keeps_its_best_model(spark, sf0001):
