@@ -267,27 +267,24 @@ def per_code_thresholds(cells: DataFrame) -> DataFrame:
         *RUN_CODE, F.col("c.t").alias("threshold"), F.col("c.f1").alias("f1"))
 
 
-def approx_roc_auc(cells: DataFrame, bins: int = 4096) -> DataFrame:
-    """Binned ROC AUC per run and code for very large cell sets.
+def approx_roc_auc(cells: DataFrame, points: int = 1000, sketch_size: int = 2000) -> DataFrame:
+    """ROC AUC per run and code from one mergeable quantile sketch for each class.
 
-    Cells are counted per score bin (a map-side aggregate to ``bins`` rows per
-    code); pairs inside one bin count one half.  Only codes with both classes
-    are returned.
+    The scores at evenly spaced ranks stand for each class, and their exact AUC is taken.
+    The error, some thousandths, doesn't depend on how scores are distributed. Only codes
+    with both classes are returned.
     """
-    binned = (cells.withColumn("score", score_bucket(F.col("score"), bins).cast("double"))
-              .groupBy(*RUN_CODE, "score").agg(F.sum("y").alias("pos"),
-                                              F.sum(1 - F.col("y")).alias("neg")))
-    order = Window.partitionBy(*RUN_CODE).orderBy(F.desc("score")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*RUN_CODE)
-    pts = binned.select(*RUN_CODE, "pos", "neg",
-                        F.coalesce(F.sum("pos").over(order), F.lit(0)).alias("above"),
-                        F.sum("pos").over(whole).alias("P"), F.sum("neg").over(whole).alias("N"))
-    agg = pts.groupBy(*RUN_CODE).agg(
-        F.sum(F.col("neg") * (F.col("above") + 0.5 * F.col("pos"))).alias("_w"),
-        F.first("P").alias("P"), F.first("N").alias("N"))
-    return agg.where((F.col("P") > 0) & (F.col("N") > 0)).select(
-        *RUN_CODE, (F.col("_w") / (F.col("P") * F.col("N"))).alias("auc"))
+    def sketch(y: int) -> Column:
+        return F.kll_sketch_agg_double(F.when(F.col("y") == y, F.col("score")), F.lit(sketch_size))
+
+    both = cells.groupBy(*RUN_CODE).agg(
+        F.sum("y").alias("P"), F.count(F.lit(1)).alias("n"), sketch(1).alias("_pos"), sketch(0).alias("_neg")).where(
+        (F.col("P") > 0) & (F.col("P") < F.col("n")))
+    ranks = F.array(*[F.lit((k + 0.5) / points) for k in range(points)])
+    classes = F.array(*[F.struct(F.lit(y).alias("y"), F.kll_sketch_get_quantile_double(name, ranks).alias("scores"))
+                        for y, name in ((1, "_pos"), (0, "_neg"))])
+    picked = both.select(*RUN_CODE, F.explode(classes).alias("c")).select(*RUN_CODE, "c.y", F.explode("c.scores").alias("score"))
+    return roc_auc(picked)
 
 
 # ---------------------------------------------------------------- decoding
@@ -312,8 +309,7 @@ def decode_predictions(cells: DataFrame, runs: DataFrame) -> DataFrame:
 def decode_with_thresholds(cells: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Decode with one threshold per run and code (``score >= t``); codes ascending."""
     cut = thresholds.select(*RUN_CODE, F.col("threshold").alias("_t"))
-    # One row for each run and code: as many as the runs' label orders have entries.
-    joined = cells.join(F.broadcast(cut), RUN_CODE, "left")
+    joined = cells.join(broadcast_if_small(cut), RUN_CODE, "left")
     pred = F.coalesce(F.col("score") >= F.col("_t"), F.lit(False))
     return joined.groupBy("run_id", "hadm_id").agg(
         F.array_sort(F.collect_list(F.when(pred, F.col("code")))).alias("predicted_codes"),

@@ -132,11 +132,6 @@ WITH {CELLS_CTE}, {PAIR_AUC_CTE}
 SELECT run_id, code, auc FROM code_auc
 """
 
-APPROX_ROC_AUC_SQL = f"""
-WITH {CELLS_CTE}, {PAIR_AUC_CTE}
-SELECT run_id, code, auc FROM pair_auc
-"""
-
 AVERAGE_PRECISION_PER_CODE_SQL = f"""
 WITH {CELLS_CTE}, {POINTS_CTE}
 SELECT run_id, code,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from notecoder.operators import cohort
 from notecoder.session import source_folder, work_folder
-from notecoder.sources import tables
+from notecoder.sources import csv_io, staging, tables
 from notecoder.sources.csv_io import write_dataset
 
 # ------------------------------------------------------------------ SQL
@@ -260,6 +260,24 @@ def build_labelled_dataset_job(spark: SparkSession, source_dir: str) -> DataFram
                            "diagnoses", "code_count", "sample_id")
 
 
+def labelled_from_csv(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """The labelled dataset from the CSV originals in ``raw_dir``, extracted or gzipped.
+
+    Writes all rows but the last 20 to ``out_dir/main`` and those to ``out_dir/holdout``, as
+    CSV with a header.
+    """
+    notes, diagnoses, dictionary = (
+        read(spark, staging.raw_file(spark, raw_dir, staging.RAW_FILES[name])) for read, name in (
+            (csv_io.read_notes, tables.NOTES), (csv_io.read_diagnoses, tables.DIAGNOSES),
+            (csv_io.read_dictionary, tables.DICTIONARY)))
+    # The diagnoses are read several times; the notes, which are large, only once.
+    diagnoses = _materialized(spark, diagnoses, "csv-diagnoses")
+    labelled = _materialized(spark, cohort.build_labelled(notes, diagnoses, dictionary), "labelled")
+    export_labelled(labelled, out_dir)
+    return labelled.select("subject_id", "hadm_id", "summary_snippet", "icd9_codes",
+                           "diagnoses", "code_count", "sample_id")
+
+
 def build_labelled_deduped_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return labelled_dataset(spark, source_dir, dedupe=True)
 

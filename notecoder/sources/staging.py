@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from notecoder.sources.tables import DIAGNOSES, DICTIONARY, NOTES, SCHEMAS, conform
+from notecoder.session import work_folder
+from notecoder.sources.tables import DIAGNOSES, DICTIONARY, NOTES, SCHEMAS, conform, exists
 
 REQUIRED = {
     NOTES: ["row_id", "subject_id", "category"],
@@ -40,20 +41,25 @@ def malformed_reason(df: DataFrame, schema: T.StructType):
 
 def stage_table(df: DataFrame, name: str, out_dir: str) -> dict[str, int]:
     """Write accepted rows to ``out_dir/<name>`` and rejects to
-    ``out_dir/quarantine/<name>``, both overwriting; return the row counts."""
+    ``out_dir/quarantine/<name>``, both overwriting; return the row counts.
+
+    The source, which may be a large compressed file, is read once."""
+    spark = df.sparkSession
     typed = conform(df.withColumn("_malformed", malformed_reason(df, SCHEMAS[name])),
                     T.StructType([*SCHEMAS[name].fields, T.StructField("_malformed", T.StringType())]))
     reason = F.concat_ws("; ", "_malformed", missing_reason(REQUIRED[name]))
     typed = typed.withColumn("_reason", F.when(reason != "", reason)).drop("_malformed")
+    read_path = work_folder(spark, "staging")
+    typed.write.parquet(read_path)
+    typed = spark.read.schema(typed.schema).parquet(read_path)
     accepted_path = posixpath.join(out_dir, name)
     rejected_path = posixpath.join(out_dir, "quarantine", name)
     typed.where(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(accepted_path)
     (typed.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
      .write.mode("overwrite").parquet(rejected_path))
-    spark = df.sparkSession
     written = spark.read.parquet(accepted_path).count()
     rejected = spark.read.parquet(rejected_path).count()
-    return {"rows_read": df.count(), "rows_written": written, "rows_rejected": rejected}
+    return {"rows_read": typed.count(), "rows_written": written, "rows_rejected": rejected}
 
 
 def stage_sources(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -66,12 +72,18 @@ def stage_sources(spark: SparkSession, sources: dict[str, DataFrame], out_dir: s
         rows, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")
 
 
-RAW_FILES = {NOTES: "NOTEEVENTS.csv.gz", DIAGNOSES: "DIAGNOSES_ICD.csv.gz", DICTIONARY: "D_ICD_DIAGNOSES.csv.gz"}
+RAW_FILES = {NOTES: "NOTEEVENTS.csv", DIAGNOSES: "DIAGNOSES_ICD.csv", DICTIONARY: "D_ICD_DIAGNOSES.csv"}
+
+
+def raw_file(spark: SparkSession, raw_dir: str, file_name: str) -> str:
+    """The path of a CSV original: the extracted file where there is one, else the gzip file."""
+    path = posixpath.join(raw_dir, file_name)
+    return path if file_name.endswith(".gz") or exists(spark, path) else f"{path}.gz"
 
 
 def stage_raw(spark: SparkSession, raw_dir: str, out_dir: str, partitions: int | None = None,
               files: dict[str, str] | None = None) -> DataFrame:
-    """Turn the compressed CSV originals into typed Parquet working tables.
+    """Turn the CSV originals, compressed or extracted, into typed Parquet working tables.
 
     A gzip file is read by a single task, so each source is repartitioned
     before the typed write; later jobs then read many Parquet splits.
@@ -82,6 +94,6 @@ def stage_raw(spark: SparkSession, raw_dir: str, out_dir: str, partitions: int |
     parts = partitions or spark.sparkContext.defaultParallelism
     sources = {}
     for name, file_name in (files or RAW_FILES).items():
-        df = readers[name](spark, posixpath.join(raw_dir, file_name))
+        df = readers[name](spark, raw_file(spark, raw_dir, file_name))
         sources[name] = df.repartition(parts, "row_id") if name != DICTIONARY else df
     return stage_sources(spark, sources, out_dir)

@@ -97,10 +97,15 @@ def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def written(spark: SparkSession, path: str) -> bool:
     """Whether a Spark job has finished writing to ``path``."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    return exists(spark, posixpath.join(path, "_SUCCESS"))
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from notecoder.operators import evaluation as ev
 from notecoder.operators import labels as lb
-from notecoder.sources import csv_io, staging, tables
+from notecoder.plans import labelled
+from notecoder.sources import csv_io, runs, staging, tables
 
 
 def test_gzip_csv_round_trip_through_staging(spark, sf0001):
@@ -37,6 +40,74 @@ def test_gzip_csv_round_trip_through_staging(spark, sf0001):
         assert staged.exceptAll(want).count() == 0 and want.exceptAll(staged).count() == 0
 
 
+def test_csv_is_read_by_many_tasks_and_keeps_every_value(spark, tmp_path):
+    # Made-up fields with everything that needs quotes, over many small byte ranges.
+    rng = random.Random(9)
+    pieces = ["a", " ", '"', '""', ",", "\n", "\r\n", "\r", "\\", "é", "0389", "x" * 50]
+    rows = [[str(k), *("".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(2)), rng.choice([None, "", "v "])]
+            for k in range(3000)]
+    rows[1500][1] = "long \n" * 5000
+
+    def field(value: str | None) -> str:
+        if value is None:
+            return ""
+        return '"' + value.replace('"', '""') + '"' if value == "" or set(value) & set(',"\r\n') else value
+
+    for name, order in (("a.csv", [0, 1, 2, 3]), ("b.csv", [3, 2, 1, 0])):
+        part = rows[:2000] if name == "a.csv" else rows[2000:]
+        lines = [",".join(["ID", "ONE", "TWO", "THREE"][k] for k in order)] + [",".join(field(r[k]) for k in order) for r in part]
+        (tmp_path / name).write_text("\n".join(lines) + "\n", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        found = csv_io.read_csv_strings(spark, str(tmp_path)).select("ID", "ONE", "TWO", "THREE")
+        assert sorted(map(list, found.collect()), key=lambda r: int(r[0])) == rows
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_labelled_dataset_from_gzip_originals(spark, sf0001, tmp_path):
+    for name, file_name in staging.RAW_FILES.items():
+        tables.read_table(spark, sf0001, name).write.options(**csv_io.WRITE_OPTIONS).option("compression", "gzip").csv(
+            str(tmp_path / f"{file_name}.gz"))
+    found = labelled.labelled_from_csv(spark, str(tmp_path), str(tmp_path / "out"))
+    want = labelled.labelled_dataset(spark, sf0001).select(*found.columns)
+    assert found.exceptAll(want).count() == want.exceptAll(found).count() == 0
+    held, main = (csv_io.read_csv_strings(spark, str(tmp_path / "out" / part)) for part in ("holdout", "main"))
+    assert held.count() == 20 and main.count() == want.count() - 20
+    last = {r["sample_id"] for r in want.orderBy("subject_id", "hadm_id", "sample_id").collect()[-20:]}
+    assert {r["sample_id"] for r in held.collect()} == last
+
+
+def test_run_folders_are_read(spark, tmp_path):
+    # Made-up run folders, some with damaged files.
+    files = {"run_1/config.json": '\n {"max_length": 512, "epochs": "3", "learning_rate": 1, "use_section_texts": true} ',
+             "run_1/feature_info.json": '{"icd9_codes": ["0389", "4019"]}', "run_1/test_metrics.json": '{"auc": 0.5}',
+             "run_1/eval_results.json": '{"eval_loss": 0.25, "eval_f1_macro": null}', "run_2/config.json": '{"epochs": 3',
+             "run_2/train_results.json": "", "run_2/eval_results.json": '{"eval_loss": 1} {}', "run_3/other.json": "[1]"}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    rows = {r["run_folder"]: r for r in runs.read_run_folders(spark, f"{tmp_path}/run_*").collect()}
+    one, two, three = (rows[f"run_{k}"] for k in (1, 2, 3))
+    assert (one["max_length"], one["epochs"], one["learning_rate"], one["use_section_texts"]) == (512, None, 1.0, True)
+    assert (one["label_order"], one["eval_loss"], one["eval_f1_macro"], one["test_auc"]) == (["0389", "4019"], 0.25, None, 0.5)
+    assert one["unreadable_files"] == [] and three["unreadable_files"] == ["other.json"]
+    assert two["unreadable_files"] == ["config.json", "eval_results.json", "train_results.json"] and two["eval_loss"] is None
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-4, 1e-12])
+def test_approximate_auc_is_near_the_exact_one(spark, scale):
+    rng = random.Random(3)
+    rows = [("r", k, code, round(rng.random(), 2) * scale * (1 + y * (code == "a")), y)
+            for k in range(4000) for code in "ab" for y in [int(rng.random() < 0.2)]] + [("r", 1, "c", 0.5, 1)]
+    cells = spark.createDataFrame(rows, "run_id string, hadm_id long, code string, score double, y int")
+    exact = {r["code"]: r["auc"] for r in ev.roc_auc(cells).collect()}
+    found = {r["code"]: r["auc"] for r in ev.approx_roc_auc(cells).collect()}
+    assert set(found) == {"a", "b"} and all(abs(found[c] - exact[c]) < 0.01 for c in found)
+
+
 def test_views_and_description(spark, sf0001):
     notes = tables.notes(spark, sf0001)
     tables.register_views(notes, tables.diagnoses(spark, sf0001), tables.dictionary(spark, sf0001))
