@@ -41,7 +41,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row a sequence: ``sequence_id, n_tokens, doc_ids, ids``."""
-    return sequences(pack(docs, tokenizer_path(), keep_ids=True, cache_size=300_000))
+    return sequences(pack(docs, tokenizer_path(), keep_ids=True, cache_size=150_000))
 
 
 STAGES = [
