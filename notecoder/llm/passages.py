@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notecoder.llm.graph import bucket_links, components
-from notecoder.llm.tables import written
+from notecoder.llm.tables import release_shuffles, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -246,17 +246,21 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     found = written(_sketches(texts).withColumns({
         "low": F.min("doc_id").over(bucket), "high": F.max("doc_id").over(bucket)})
         .where("low < high").drop("low", "high"), "passages")
+    release_shuffles(docs.sparkSession)
     several = found.groupBy("bucket").agg(F.min("item").alias("a"), F.max("item").alias("b")).where("a < b")
     candidates = written(found.join(several.select("bucket"), "bucket", "left_semi").groupBy("bucket", "item").agg(
         F.min(F.struct("doc_id", "start", "n")).alias("at")), "passages")
     wanted = candidates.groupBy("item").agg(F.min("at").alias("at")).select("item", "at.*")
     shingles = written(_paragraph_shingles(texts, wanted).dropDuplicates(["item"]), "passages")
+    release_shuffles(docs.sparkSession)
     links = bucket_links(candidates.select("bucket", "item").join(
         shingles.select("item", F.array_distinct("value").alias("value")), "item"), _similar)
 
     places = found.select("item", "doc_id", "start", "n").distinct()
     items = places.groupBy("item").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.max("doc_id").alias("last_id"))
-    items = written(items.join(components(links), "item", "left").withColumn(
+    linked = components(links)
+    release_shuffles(docs.sparkSession)
+    items = written(items.join(linked, "item", "left").withColumn(
         "group", F.coalesce("component", "item")).drop("component"), "passages")
     groups = items.groupBy("group").agg(F.min(F.struct("at", "item")).alias("first"), F.max("last_id").alias("group_last"))
     items = items.join(groups.where("first.at.doc_id < group_last"), "group")
@@ -282,7 +286,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         F.explode("parts").alias("p")).select("doc_id", "first_id", "n", part(
             "start + p.a", "start + p.b", "there + p.c", "there + p.d").alias("part"))
     matches = written(exact.unionByName(similar), "passages")
+    release_shuffles(docs.sparkSession)
     longer = written(_extended(texts, matches.where(F.col("n") == STRETCH_WORDS)), "passages")
+    release_shuffles(docs.sparkSession)
     parts = matches.where(F.col("n") != STRETCH_WORDS).drop("n").unionByName(longer)
     kept = parts.select(F.col("first_id").alias("doc_id"), F.col("part.c").alias("a"), F.col("part.d").alias("b")).distinct()
     spans = parts.select("doc_id", "part.a", "part.b", F.lit(True).alias("removed"), "first_id").union(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notecoder.operators.joins import broadcast_if_small
@@ -23,6 +25,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose tables are written.
+
+    It deletes them once the driver has collected the garbage of those steps, which may
+    otherwise not happen before a long job has filled the disks.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def keyed(docs: DataFrame, name: str) -> DataFrame:
     """``docs`` as ``_row``, a key for each row, and ``_doc``, its columns.
 
