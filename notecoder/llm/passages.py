@@ -128,8 +128,10 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 def _similar(value: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which sets of shingles have the Jaccard similarity asked for."""
-    sizes = np.array([len(v) for v in values])
-    shared = np.add.reduceat(np.isin(np.concatenate(values), value).astype(np.int64), np.cumsum(sizes) - sizes)
+    sizes = np.fromiter(map(len, values), np.int64, len(values))
+    own, others = np.sort(value), np.concatenate(values)
+    found = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+    shared = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
     return shared >= SIMILARITY * (len(value) + sizes - shared)
 
 
