@@ -26,7 +26,9 @@ from notecoder.operators import cohort
 from notecoder.operators import evaluation as ev
 from notecoder.operators import features as fx
 from notecoder.operators import labels as lb
+from notecoder.operators import mentions
 from notecoder.operators import models as md
+from notecoder.operators import phrase_network as pn
 from notecoder.operators import splits
 from notecoder.plans import text as txt
 from notecoder.plans.labelled import labelled_dataset
@@ -67,22 +69,24 @@ def featured_frame(df: DataFrame) -> DataFrame:
     return txt.with_weighted_text(txt.with_section_flags(txt.with_sections(txt.with_clean_text(df))))
 
 
-def sample_texts(notes: DataFrame, samples: DataFrame) -> DataFrame:
-    """The full text behind each sample: its notes' distinct texts, joined."""
+def sample_texts(notes: DataFrame, samples: DataFrame, one_note: bool = False) -> DataFrame:
+    """The full text behind each sample: its notes' distinct texts, joined, or the longest alone."""
     snip = cohort.snippet(cohort.filter_category(notes).select("subject_id", "hadm_id", "text"))
     keyed = snip.select(sample_id_col().alias("sample_id"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = keyed.join(samples.select("sample_id"), "sample_id", "left_semi")
     # Text work downstream is CPU-heavy: keep at least one partition per core.
     spark = notes.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return keyed.repartition(parts, "sample_id").groupBy("sample_id").agg(
-        F.array_join(F.array_sort(F.collect_set("text")), "\n").alias("text"))
+    text = (F.max(F.struct(F.length("text"), "text"))["text"] if one_note
+            else F.array_join(F.array_sort(F.collect_set("text")), "\n"))
+    return keyed.repartition(parts, "sample_id").groupBy("sample_id").agg(text.alias("text"))
 
 
-def training_data(spark: SparkSession, source_dir: str, test_rows: bool = False) -> TrainingData:
+def training_data(spark: SparkSession, source_dir: str, test_rows: bool = False, one_note: bool = False) -> TrainingData:
     """Split samples with label vectors and featured text, plus the vocabulary.
 
-    With ``test_rows`` a tenth is set apart as ``test`` before the rest is split.
+    With ``test_rows`` a tenth is set apart as ``test`` before the rest is split. With
+    ``one_note`` the text is that of one note, even where several are behind a sample.
     """
     checkpoint_root(spark)
     samples = labelled_dataset(spark, source_dir).select("sample_id", "icd9_codes").checkpoint()
@@ -98,7 +102,7 @@ def training_data(spark: SparkSession, source_dir: str, test_rows: bool = False)
         split = splits.smallest_hash_split(samples)
     split = split.select(
         "sample_id", "split", lb.multi_hot("labels", vocabulary).alias("y"))
-    texts = sample_texts(tables.notes(spark, source_dir), samples)
+    texts = sample_texts(tables.notes(spark, source_dir), samples, one_note)
     featured = featured_frame(texts).join(split, "sample_id")
     return TrainingData(vocabulary, titles, featured)
 
@@ -403,6 +407,40 @@ def compare_model_settings_job(spark: SparkSession, source_dir: str) -> DataFram
     return compare_settings(data, token_table(data))
 
 
+def fit_phrase_network(data: TrainingData, inputs: DataFrame, rounds: int = pn.ROUNDS) -> pn.PhraseNetwork:
+    """Train a phrase network on the training rows of ``inputs``.
+
+    Its detectors start at the phrases that best mark each code there.
+    """
+    codes = F.filter(F.transform(F.arrays_zip(F.array(*map(F.lit, data.vocabulary)).alias("code"), F.col("y").alias("y")),
+                                 lambda z: F.when(z["y"] == 1, z["code"])), lambda c: c.isNotNull())
+    train = inputs.where(F.col("split") == splits.TRAIN)
+    n, n_facts, *per_code = train.agg(F.count(F.lit(1)), F.max(F.size("facts")), *[
+        F.sum(F.get("y", F.lit(k)).cast("long")) for k in range(len(data.vocabulary))]).first()
+    if not n:
+        raise ValueError("no training rows to learn phrases from")
+    grams = txt.phrases(train.select(codes.alias("codes"), F.array_join("words", " ").alias("text")), "text", "codes")
+    marks = mentions.distinctive_phrases(grams, data.vocabulary, per_code, n, k=3 * pn.DETECTORS).orderBy("rank", "icd9_code")
+    phrases = list(dict.fromkeys(r["phrase"] for r in marks.select("phrase").collect()))
+    words = pn.word_list(train)
+    network = pn.new_network(words, data.vocabulary, n_facts, phrases)
+    return pn.train(network, pn.training_rows(pn.encoded(train, words)), rounds)
+
+
+def train_phrase_network_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validation scores of a new phrase network, with the phrase that speaks most for each code.
+
+    The network is saved in the job's folder ``phrase-network`` and scores as loaded from there.
+    """
+    data = training_data(spark, source_dir, one_note=True)
+    inputs = pn.network_inputs(data.featured, "sample_id", "split", "y").checkpoint()
+    folder = source_folder(spark, "phrase-network", source_dir)
+    pn.save_network(spark, fit_phrase_network(data, inputs), folder)
+    valid = inputs.where(F.col("split") == splits.VALIDATION)
+    return pn.score(valid, pn.load_network(spark, folder)).select(
+        "sample_id", "code", F.get("y", F.col("_k")).cast("int").alias("y"), "probability", "phrase")
+
+
 def early_stopping_selection_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Evaluate one training at growing numbers of steps, stop after two evaluations
     without a better validation macro F1 and keep the best.
