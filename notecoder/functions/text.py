@@ -126,18 +126,26 @@ def _alternation(headers: list[str]) -> str:
 ALL_HEADERS = [h for names in SECTIONS.values() for h in names] + OTHER_HEADERS
 
 
-def section_pattern(name: str) -> str:
-    """Regex whose group 1 is the body of section ``name``."""
-    opener = _alternation(SECTIONS[name])
-    stopper = _alternation(ALL_HEADERS)
-    return (f"(?dims)^[ \\t]*(?:{opener})[ \\t]*:(.*?)"
-            f"(?:^[ \\t]*(?:{stopper})[ \\t]*:|\\z)")
-
-
-def section(clean_text, name: str) -> Column:
-    """The stripped body of the first ``name`` header, or ``''``."""
-    body = F.regexp_extract(or_empty(clean_text), section_pattern(name), 1)
-    return strip_unicode(body)
+# Any header at the start of a line, up to its colon.
+HEADER = f"(?dim)^[ \\t]*({_alternation(ALL_HEADERS)})[ \\t]*:"
+
+
+def cut_at_headers(clean_text) -> Column:
+    """The headers of a text, in lower case, and its pieces: one before the first header
+    and one after each."""
+    body = or_empty(clean_text)
+    return F.struct(F.transform(F.regexp_extract_all(body, F.lit(HEADER), 1), F.lower).alias("headers"),
+                    F.split(body, HEADER, -1).alias("pieces"))
+
+
+def section(cut: Column, name: str) -> Column:
+    """The stripped text after the first header of section ``name``, or ``''``.
+
+    ``cut`` should be a column of ``cut_at_headers``, so that a text is searched once for all sections.
+    """
+    spellings = [F.nullif(F.array_position(cut["headers"], h.lower()), F.lit(0)) for h in SECTIONS[name]]
+    first = F.least(*spellings) if len(spellings) > 1 else spellings[0]
+    return strip_unicode(F.coalesce(F.get(cut["pieces"], first.cast("int")), F.lit("")))
 
 
 def word_count(text) -> Column:

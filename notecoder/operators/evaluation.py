@@ -16,6 +16,8 @@ the bucket is a monotone function of the score.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -354,3 +356,64 @@ def rank_runs(cells: DataFrame, labels: DataFrame) -> DataFrame:
     order = Window.orderBy(F.desc("f1_macro"), F.asc("run_id"))
     return f1.select("run_id", "f1_macro", F.row_number().over(order).cast("int").alias("rank")) \
         .withColumn("is_best", F.col("rank") == 1)
+
+
+# ---------------------------------------------------------------- comparing runs
+
+def compare_runs(cells: DataFrame, labels: DataFrame, resamples: int = 2000, part_rows: int = 10_000) -> DataFrame:
+    """The difference in macro F1 of every two runs, with the range that chance explains.
+
+    Only admissions and label codes that both runs have count. In each resample an
+    admission counts as often as a Poisson draw of mean 1 says, the same for both runs.
+    For many admissions that equals drawing as many with replacement, and needs no
+    agreement between tasks. ``lower`` and ``upper`` hold the middle 95 % of resamples.
+    """
+    pairs = labels.select(F.col("run_id").alias("run_a"), "code").distinct().join(
+        labels.select(F.col("run_id").alias("run_b"), "code").distinct(), "code").where("run_a < run_b").groupBy(
+        "run_a", "run_b").agg(F.array_sort(F.collect_list("code")).alias("codes"))
+    pred, y = F.col("pred") == 1, F.col("y") == 1
+    # What each cell adds to F1 = 2 TP / (2 TP + FP + FN): a hit, an error or nothing.
+    mark = F.when(pred & y, 1).when(pred | y, 2)
+    marks = cells.groupBy("run_id", "hadm_id").agg(F.map_from_entries(F.collect_list(
+        F.when(mark.isNotNull(), F.struct("code", mark.alias("mark"))))).alias("marks"))
+    parts = max(-(-marks.select("hadm_id").distinct().count() // part_rows), 1)
+
+    def side(name: str) -> DataFrame:
+        return marks.select("hadm_id", F.col("run_id").alias(f"run_{name}"), F.col("marks").alias(f"marks_{name}"))
+
+    def in_order(name: str) -> Column:
+        return F.transform("codes", lambda c: F.coalesce(F.try_element_at(F.col(f"marks_{name}"), c), F.lit(0))).alias(name)
+
+    both = side("a").join(side("b"), "hadm_id").where("run_a < run_b").join(broadcast_if_small(pairs), ["run_a", "run_b"]).select(
+        "run_a", "run_b", "hadm_id", F.pmod(F.xxhash64("hadm_id"), F.lit(parts)).alias("part"), in_order("a"), in_order("b"))
+
+    def draw(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("hadm_id")
+        a, b = np.stack(rows["a"]), np.stack(rows["b"])
+        found = np.concatenate([a == 1, a == 2, b == 1, b == 2], axis=1).astype(np.float32)
+        rng, sums = np.random.default_rng([42, key[2]]), np.zeros((resamples + 1, found.shape[1]))
+        for first in range(0, len(found), 1000):
+            part = found[first:first + 1000]
+            times = rng.poisson(1, (resamples + 1, len(part))).astype(np.float32)
+            times[0] = 1  # the admissions as they are
+            sums += times @ part
+        sample, code = np.divmod(np.arange((resamples + 1) * a.shape[1]), a.shape[1])
+        counts = {name: s.ravel() for name, s in zip(("hits_a", "errors_a", "hits_b", "errors_b"), np.split(sums, 4, axis=1))}
+        return pd.DataFrame({"run_a": key[0], "run_b": key[1], "sample": sample, "code": code, "n": len(rows)} | counts)
+
+    drawn = both.groupBy("run_a", "run_b", "part").applyInPandas(
+        draw, "run_a string, run_b string, sample int, code int, n long, "
+              "hits_a double, errors_a double, hits_b double, errors_b double")
+    totals = drawn.groupBy("run_a", "run_b", "sample", "code").agg(
+        *[F.sum(c).alias(c) for c in ("n", "hits_a", "errors_a", "hits_b", "errors_b")])
+
+    def f1(name: str) -> Column:
+        hits = 2 * F.col(f"hits_{name}")
+        return ratio(hits, hits + F.col(f"errors_{name}"))
+
+    differences = totals.groupBy("run_a", "run_b", "sample").agg(
+        F.max("n").alias("n"), (F.avg(f1("a")) - F.avg(f1("b"))).alias("difference"))
+    resampled = F.when(F.col("sample") > 0, F.col("difference"))
+    return differences.groupBy("run_a", "run_b").agg(
+        F.max("n").alias("admissions"), F.max(F.when(F.col("sample") == 0, F.col("difference"))).alias("difference"),
+        F.percentile(resampled, F.lit(0.025)).alias("lower"), F.percentile(resampled, F.lit(0.975)).alias("upper"))

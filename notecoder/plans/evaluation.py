@@ -302,6 +302,11 @@ def select_best_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.rank_runs(_cells(spark, source_dir, run_threshold=True), _labels(spark, source_dir))
 
 
+def compare_runs_by_resampling_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether one run is better than another, or only luckier with its admissions."""
+    return ev.compare_runs(_cells(spark, source_dir, run_threshold=True), _labels(spark, source_dir))
+
+
 def evaluate_scoring_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-run summary; also writes the JSON report and the per-code CSV.
 

@@ -136,7 +136,8 @@ def with_clean_text(notes: DataFrame) -> DataFrame:
 
 def with_sections(df: DataFrame, column: str = "summary_snippet_clean") -> DataFrame:
     """Add one ``section_X`` column per section of the cleaned text."""
-    return df.withColumns({f"section_{n}": tx.section(column, n) for n in SECTION_NAMES})
+    cut = df.withColumn("_cut", tx.cut_at_headers(column))
+    return cut.withColumns({f"section_{n}": tx.section(F.col("_cut"), n) for n in SECTION_NAMES}).drop("_cut")
 
 
 def with_section_flags(df: DataFrame) -> DataFrame:
