@@ -30,6 +30,8 @@ START_REACH = 28
 RECALL = 0.95
 # Shared words in a row that make a passage; fewer, such as a lone repeated line, are ordinary text.
 PASSAGE_WORDS = 24
+# A bucket with so many rows among a few documents is common, and its rows are dealt to many tasks.
+COMMON_ROWS = 8
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -102,12 +104,38 @@ def _content(hashes: np.ndarray, at: np.ndarray, n: np.ndarray) -> np.ndarray:
     return _mixed(_reduced(np.add, hashes * powers, at, n) * back[at]).view(np.int64)
 
 
+def dealt(keys: np.ndarray, ids: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows need not meet the others of their bucket, and the ``common`` buckets so far.
+
+    Two documents of each common bucket still go there, so that rows of other tasks find
+    out that it is shared. The rest are known to be.
+    """
+    if not len(keys):
+        return np.zeros(0, dtype=bool), common
+    order = np.lexsort((ids, keys))
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[0]]))
+    last = np.append(first[1:], len(order)) - 1
+    many = (last - first >= COMMON_ROWS - 1) & (ids[order[first]] != ids[order[last]])
+    rest = np.repeat(many, last - first + 1)
+    rest[first] = rest[last] = False
+    out = np.zeros(len(keys), dtype=bool)
+    out[order[rest]] = True
+    if len(common):
+        out |= common[np.minimum(np.searchsorted(common, keys), len(common) - 1)] == keys
+    return out, np.union1d(common, keys[order[first[many]]])
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
-    """A row for each band of each paragraph of a document."""
+    """A row for each band of each paragraph of a document.
+
+    ``part`` is 0 where the row must meet its bucket, and any other number where the bucket
+    is known to be shared.
+    """
     n_bands = bands()
     seeds = _mixed(np.arange(1, 2 * n_bands + 1, dtype=np.uint64))
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        common = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for first in range(0, len(batch), 200):
                 part = batch.iloc[first:first + 200]
@@ -119,11 +147,14 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 lowest = [_reduced(np.minimum, _mixed(hashes ^ seed), at, n) for seed in seeds]
                 keys = [_mixed(_mixed(a * _ODD + b) + np.uint64(k)).view(np.int64)
                         for k, (a, b) in enumerate(zip(lowest[::2], lowest[1::2]))]
-                yield pd.DataFrame({"bucket": np.concatenate(keys)} | {
+                buckets, owners = np.concatenate(keys), np.tile(ids, n_bands)
+                known, common = dealt(buckets, owners, common)
+                parts = np.where(known, 1 + _mixed(owners.astype(np.uint64)) % np.uint64(4096), 0)
+                yield pd.DataFrame({"bucket": buckets, "part": parts.astype(np.int32)} | {
                     name: np.tile(values, n_bands) for name, values in (
                         ("item", _content(hashes, at, n)), ("doc_id", ids), ("start", starts), ("n", sizes))})
 
-    return docs.mapInPandas(sketch, "bucket long, item long, doc_id long, start int, n int")
+    return docs.mapInPandas(sketch, "bucket long, part int, item long, doc_id long, start int, n int")
 
 
 def _similar(value: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -245,14 +276,15 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     repeat an id count as one document; rows without an id are left out.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    bucket = Window.partitionBy("bucket")
+    bucket = Window.partitionBy("bucket", "part")
     found = written(_sketches(texts).withColumns({
         "low": F.min("doc_id").over(bucket), "high": F.max("doc_id").over(bucket)})
-        .where("low < high").drop("low", "high"), "passages")
+        .where("part > 0 or low < high").drop("part", "low", "high"), "passages")
     release_shuffles(docs.sparkSession)
-    several = found.groupBy("bucket").agg(F.min("item").alias("a"), F.max("item").alias("b")).where("a < b")
-    candidates = written(found.join(several.select("bucket"), "bucket", "left_semi").groupBy("bucket", "item").agg(
-        F.min(F.struct("doc_id", "start", "n")).alias("at")), "passages")
+    # One row a paragraph and bucket, however many documents have it, before buckets meet.
+    items = found.groupBy("bucket", "item").agg(F.min(F.struct("doc_id", "start", "n")).alias("at"))
+    several = items.groupBy("bucket").count().where("count > 1")
+    candidates = written(items.join(several.select("bucket"), "bucket", "left_semi"), "passages")
     wanted = candidates.groupBy("item").agg(F.min("at").alias("at")).select("item", "at.*")
     shingles = written(_paragraph_shingles(texts, wanted).dropDuplicates(["item"]), "passages")
     release_shuffles(docs.sparkSession)

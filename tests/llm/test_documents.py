@@ -215,6 +215,29 @@ def test_passages_reach_to_where_the_texts_differ(spark):
         (4, 2, 60, True, 3), (7, 1, 30, False, 7), (8, 0, 30, True, 7)]
 
 
+def test_a_passage_of_most_documents_stays_once(spark):
+    rng = random.Random(11)
+    common = random_text(rng, 80)
+    own = [" ".join(f"w{i}-{k}" for k in range(60)) for i in range(450)]
+    rows = [(i, f"{text} {common} {text[::-1]}" if i % 3 else text) for i, text in enumerate(own)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {r["doc_id"] for r in found} == {i for i, _ in rows if i % 3}
+    assert [r["doc_id"] for r in found if not r["removed"]] == [1] and {r["first_doc_id"] for r in found} == {1}
+    assert {r["n_words"] for r in found} == {80}
+
+
+def test_common_buckets_leave_two_documents_behind():
+    rng = np.random.default_rng(3)
+    common, left = np.zeros(0, dtype=np.int64), []
+    for _ in range(4):
+        keys, ids = rng.choice([5, 5, 5, -7, *range(100, 400)], 200), rng.integers(0, 50, 200)
+        known, common = passages.dealt(keys, ids, common)
+        assert set(keys[known]) <= {5, -7}
+        left += zip(keys[~known].tolist(), ids[~known].tolist())
+    assert len({i for k, i in left if k == 5}) == 2 or 5 not in common
+    assert sum(k >= 100 for k, _ in left) > 700
+
+
 def test_store_reads_back_every_token(spark, docs, rows, ids, tokenizer, tmp_path):
     path = str(tmp_path / "store")
     token_store.write_tokens(docs, path, tokenizer, shard_tokens=3000)
