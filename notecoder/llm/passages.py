@@ -218,7 +218,8 @@ def _extended(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """``matches`` (``doc_id, first_id, part``) extended word by word in the texts."""
     pairs = written(matches.groupBy("doc_id", "first_id").agg(F.collect_list("part").alias("parts")), "passages")
     ids = written(pairs.select("doc_id").union(pairs.select("first_id")).distinct(), "passages")
-    texts = written(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "passages")
+    # Both joins below read the one shuffle by document that this needs.
+    texts = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     release_shuffles(docs.sparkSession)
 
     @F.pandas_udf(f"array<{_PART}>")
