@@ -54,6 +54,20 @@ def test_save_and_load_keep_scores(spark, trained):
         assert r.raw_probabilities == pytest.approx(before[r.sample_id], abs=1e-9)
 
 
+@pytest.mark.parametrize("arrow", ["true", "false"])
+def test_models_are_saved_with_and_without_arrow(spark, tmp_path, arrow):
+    features = md.FeatureWeights(0, 0, np.ones(md.TEXT_BUCKETS + md.SECTION_BUCKETS), np.ones(2))
+    model = md.CodeModel(["4019"], [None], features, np.linspace(0, 1, features.size + 1).reshape(-1, 1))
+    before = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
+    try:
+        md.save_model(model, str(tmp_path / "model"))
+        loaded = md.load_model(spark, str(tmp_path / "model"))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", before)
+    assert np.array_equal(loaded.weights, model.weights) and loaded.vocabulary == model.vocabulary
+
+
 def test_decoding_rules(spark, trained):
     _, model, _ = trained
     probs = [0.9 if i % 2 == 0 else 0.5 for i in range(len(model.vocabulary))]
