@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 MAX_LENGTH = 512
+# Characters encoded in one call. A text takes many times its size until its ids are out.
+CALL_CHARS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,13 @@ def boundaries_for(tokenizer_json: str) -> Boundaries:
     return Boundaries(specials[-1], specials[-1], specials[-1])
 
 
+def encoded_parts(texts: pd.Series, tokenizer, chars: int = CALL_CHARS) -> Iterator[pd.Series]:
+    """Token ids of ``texts`` in order, in parts of about ``chars`` characters or one longer text."""
+    for _, part in texts.groupby(texts.str.len().cumsum().to_numpy() // chars):
+        encoded = tokenizer.encode_batch_fast(part.tolist(), add_special_tokens=False)
+        yield pd.Series([np.asarray(e.ids, dtype=np.int32) for e in encoded])
+
+
 def token_ids(text: Column | str, tokenizer_json: str) -> Column:
     """Token ids of each text without special tokens (null text encodes as empty)."""
 
@@ -84,8 +93,7 @@ def token_ids(text: Column | str, tokenizer_json: str) -> Column:
         tok = Tokenizer.from_str(tokenizer_json)
         tok.encode_special_tokens = True
         for texts in batches:
-            encoded = tok.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
-            yield pd.Series([np.asarray(e.ids, dtype=np.int32) for e in encoded])
+            yield from encoded_parts(texts.fillna(""), tok)
 
     return encode(F.col(text) if isinstance(text, str) else text)
 
