@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from notecoder.llm.tables import written
 
 DIMENSION_BLOCK = 16
-QUERY_BLOCK = 256
+QUERY_BLOCK = 1024
 VECTOR_BLOCK = 8192
+MOST_TASKS = 4096
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
@@ -59,7 +60,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     its own length. Rows whose vector is null or empty take no part. Repeated rows of
     ``vectors`` are each found; a query that is repeated is asked once.
 
-    Every block of queries meets every block of vectors in a task of its own.
+    Every block of queries meets every block of vectors in a task. Both sides are
+    shuffled: copies of even a few queries, one for each block of vectors, may be too
+    much for the driver to broadcast.
     """
     usable = F.col("id").isNotNull() & (F.size(F.coalesce("vector", F.array())) > 0)
     asked = queries.where(usable).groupBy(F.col("id").alias("id")).agg(F.min("vector").alias("vector"))
@@ -67,12 +70,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     for side, rows, size in (("query", asked, QUERY_BLOCK), ("vector", vectors.where(usable), VECTOR_BLOCK)):
         rows = written(rows.select("id", "vector", F.size("vector").alias("length")), "nearest")
         blocks = -(-rows.count() // size) or 1
-        packed = rows.groupBy("length", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(f"{side}_block")).agg(
+        packed = rows.groupBy("length", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(f"{side}_block")).agg(
             F.collect_list("id").alias(f"{side}_ids"), F.flatten(F.collect_list("vector")).alias(f"{side}_values"))
         sides.append((packed, f"{side}_block", blocks))
     (asked, own, n_own), (stored, other, n_other) = sides
-    pairs = asked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).join(
-        stored.withColumn(own, F.explode(F.sequence(F.lit(0), F.lit(n_own - 1)))), ["length", own, other])
+    pair, tasks = ["length", own, other], min(2 * n_own * n_other, MOST_TASKS)
+    asked = asked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).repartition(tasks, *pair)
+    stored = stored.withColumn(own, F.explode(F.sequence(F.lit(0), F.lit(n_own - 1)))).repartition(tasks, *pair)
+    pairs = asked.join(stored.hint("merge"), pair)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -123,3 +123,9 @@ def test_nearest_match_all_scores(spark):
         want |= {(q, rank, i, int(scores[i])) for rank, i in enumerate(order, 1)}
     assert {tuple(r) for r in nearest.nearest(table, table.where("id % 10 = 0")).collect()} == want
     assert nearest.nearest(table, table.limit(0)).count() == 0
+
+
+def test_nearest_never_broadcasts_copies_of_queries(spark, capsys):
+    table = spark.range(50).select("id", F.array("id", F.lit(1).cast("long")).alias("vector"))
+    nearest.nearest(table, table.where("id % 10 = 0")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
