@@ -1,7 +1,6 @@
 """MLlib vectors as plain SQL values, without a Python round trip.
 
-``to_json`` serialises a vector column through its SQL form
-``struct<type, size, indices, values>``; parsing that back gives arrays that
+A vector is stored as ``struct<type, size, indices, values>``, whose arrays
 every SQL function understands.  A dense vector has no indices, so they are
 generated from the value positions.
 """
@@ -11,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VECTOR_SQL = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def vector_struct(vector) -> Column:
     """``struct<type, size, indices, values>`` of an MLlib vector column."""
-    col = F.col(vector) if isinstance(vector, str) else vector
-    return F.from_json(F.to_json(F.struct(col.alias("v"))), VECTOR_SQL)["v"]
+    return F.unwrap_udt(vector)
 
 
 def vector_entries(vector) -> Column:

@@ -105,3 +105,10 @@ def test_words_after_the_first_window_count(spark):
     scored = score_windows(ids, enc.Boundaries(0, 0, 0), enc.bag_of_tokens_network(weights, np.zeros(1)), 1)
     logits = {r["row_id"]: r["logits"][0] for r in scored.collect()}
     assert logits[2] > logits[1] == 0 == logits[3]
+
+
+def test_fitted_stages_share_the_text_work(spark, sf0001, capsys):
+    notes, diagnoses = tables.notes(spark, sf0001), tables.diagnoses(spark, sf0001)
+    assembled, _ = features.assemble(featured.featured_dataset(notes, diagnoses, []), ["Fever"], {g: True for g in features.GROUPS})
+    assembled.explain(True)
+    assert "regexp" not in capsys.readouterr().out.lower()
