@@ -208,3 +208,21 @@ def test_early_stopping_keeps_its_best_model(spark, sf0001):
     manifest = modeling.run_manifests(spark, f"{folder}/manifest").first()
     assert [r["f1_macro"] for r in found if r["kept"]] == [pytest.approx(manifest["f1_macro"])]
     assert manifest["label_order"] == model.vocabulary and manifest["use_section_texts"] is True
+
+
+def test_feature_weights_read_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<int>")
+    def seen(k):
+        read.add(1)
+        return [k]
+
+    none = F.array().cast("array<double>")
+    rows = spark.range(5).select(seen(F.col("id").cast("int")).alias("main"), F.array(F.lit(1)).alias("sections"), F.array(F.lit(1.0)).alias("flags"),
+                                 F.array(F.col("id").cast("double")).alias("counts"), none.alias("mentions"))
+    learned = md.fit_features(rows)
+    assert read.value == 5
+    assert (learned.n_titles, learned.n_flags) == (0, 1)
+    assert learned.idf[:6].tolist() == pytest.approx([np.log(3)] * 5 + [np.log(6)])
+    assert learned.scale.tolist() == pytest.approx([1 / np.sqrt(2) / 4])
