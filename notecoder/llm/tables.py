@@ -1,4 +1,4 @@
-"""Tables written between the steps of a job, and words as all jobs count them."""
+"""Tables between the steps of a job, and words as all jobs count them."""
 
 from __future__ import annotations
 
@@ -8,25 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notecoder.operators.joins import broadcast_if_small
-from notecoder.session import work_folder
+from notecoder.session import written
 
 # A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
-
-    Steps that several later ones read run once this way, and a lost executor
-    costs only the tasks since the last written table.
-    """
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of steps whose tables are written.
+    """Let Spark delete the shuffle files of earlier steps that wrote no table, such as counts.
 
     It deletes them once the driver has collected the garbage of those steps, which may
     otherwise not happen before a long job has filled the disks.
