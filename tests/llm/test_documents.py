@@ -265,6 +265,21 @@ def test_pieces_encode_like_whole_texts(tokenizer):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == want, repr(text)
 
 
+def test_only_words_that_stand_alone_skip_the_cutting(tokenizer):
+    from tokenizers import Tokenizer
+
+    plain, own, rng = Tokenizer.from_file(tokenizer), tokens.TextEncoder(tokens.read_definition(tokenizer), 1000), random.Random(5)
+    cut, whole = [], own._encode_pieces
+    own._encode_pieces = lambda pieces: cut.extend(pieces) or whole(pieces)
+    own.encode("Unheard words*** größer 1234%")
+    assert cut == ["***", "%"] and {"Unheard", " words", " größer", " 1234", "***"} <= own.cache.keys()
+    signs = ["Xy", "straße", " ", " ", "  ", "\n", "ʰ", "º", "\u0301", "я", "12", "٣", "²", "'s", "'", "-", "***", ",", "\xa0", "\0"]
+    for _ in range(3000):
+        text = "".join(rng.choices(signs, k=rng.randint(0, 12)))
+        want = plain.encode(text, add_special_tokens=False).ids + [0]
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == want, repr(text)
+
+
 def test_packed_sequences_hold_every_piece(docs, ids, tokenizer):
     found = packing.pack(docs, tokenizer, capacity=256, keep_ids=True)
     places: dict[int, list] = {}
